@@ -203,3 +203,251 @@ def build_routes(spark: SparkSession, root: str) -> DataFrame:
 
 def emission_factors(spark: SparkSession, root: str) -> DataFrame:
     return Lake(spark, root).emission_factors
+
+
+# ------------------------------------------------------------------ curated zone and analytics
+
+
+def _curated(lake: Lake) -> DataFrame:
+    from aerolith.plans.analytics import curate_flights as curate
+
+    return curate(lake.raw("flight_reports"))
+
+
+def curate_flights(spark: SparkSession, root: str) -> DataFrame:
+    """Curate flight reports into a date-partitioned zone (only touched dates rewritten) and read it back."""
+    from aerolith.sources.sinks import write_curated
+    from aerolith.sources.work import fresh_dir
+
+    path = fresh_dir(spark, "curated-flights")
+    write_curated(_curated(Lake(spark, root)), path, "date")
+    back = spark.read.parquet(path)
+    return back.select(*[c for c in back.columns if c != "date"], "date")
+
+
+def daily_traffic(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.plans import analytics as an
+
+    return an.daily_traffic(_curated(Lake(spark, root)))
+
+
+def busiest_airports(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.plans import analytics as an
+
+    return an.busiest_airports(_curated(Lake(spark, root)))
+
+
+def worst_airports(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.plans import analytics as an
+
+    return an.worst_airports(_curated(Lake(spark, root)))
+
+
+def departure_weather_impact(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.plans import analytics as an
+
+    lake = Lake(spark, root)
+    return an.departure_weather_impact(_curated(lake), lake.silver_weather)
+
+
+def official_vs_observed_monthly(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.plans import analytics as an
+
+    lake = Lake(spark, root)
+    return an.official_vs_observed_monthly(marts.official_rows(lake.raw("passenger_counts")), _curated(lake))
+
+
+def official_vs_observed_rank(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.plans import analytics as an
+
+    lake = Lake(spark, root)
+    official = marts.airport_official_traffic(lake.raw("passenger_counts"), lake.dim_airport)
+    return an.official_vs_observed_rank(official, marts.airport_metrics(lake.reconciled))
+
+
+def network_kpis(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.plans import analytics as an
+
+    lake = Lake(spark, root)
+    return an.network_kpis(spark, lake.fact_flights, lake.dim_airport, lake.dim_airline, lake.valid_positions, lake.silver_weather)
+
+
+def emission_totals(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.plans import analytics as an
+
+    return an.emission_totals(Lake(spark, root).emission_factors)
+
+
+def fleet_reach(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.plans import analytics as an
+
+    lake = Lake(spark, root)
+    return an.fleet_reach(lake.fleet, lake.unique_routes, lake.emission_factors)
+
+
+def route_network(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.plans import analytics as an
+
+    lake = Lake(spark, root)
+    return an.route_network(lake.unique_routes, lake.fact_flights)
+
+
+def current_delays(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.plans import analytics as an
+
+    return an.current_delays(Lake(spark, root).fact_flights)
+
+
+def sector_loading(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.plans import analytics as an
+
+    return an.sector_loading(Lake(spark, root).fact_flights)
+
+
+def delay_histogram(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.plans import analytics as an
+
+    return an.delay_histogram(Lake(spark, root).fact_flights)
+
+
+def traffic_profile(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.plans import analytics as an
+
+    return an.traffic_profile(marts.seasonal_trends(Lake(spark, root).reconciled))
+
+
+def airport_directory(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.plans import analytics as an
+
+    lake = Lake(spark, root)
+    return an.airport_directory(lake.dim_airport, lake.airport_scores, marts.airport_metrics(lake.reconciled))
+
+
+def quality_trends(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.plans import analytics as an
+
+    return an.quality_trends(Lake(spark, root).reconciled)
+
+
+# ------------------------------------------------------------------ data quality
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze, silver and quarantined counts and pass rate for flights, weather and positions."""
+    from aerolith.operators.silver import OBSERVATION_KINDS, weather_kind
+    from aerolith.plans import quality as qa
+
+    lake = Lake(spark, root)
+    observations = lake.raw("weather_reports").filter(weather_kind("kind").isin(*OBSERVATION_KINDS))
+    return qa.quality_report(
+        spark,
+        {
+            "flights": (lake.raw("flight_reports"), lake.silver_flights, lake.quarantined_flights),
+            "weather": (observations, lake.silver_weather, lake.quarantined_weather),
+            "positions": (lake.raw("positions"), lake.latest_positions, lake.quarantined_positions),
+        },
+    )
+
+
+def data_freshness(spark: SparkSession, root: str, now: str = "2026-05-01T00:00:00Z") -> DataFrame:
+    from aerolith.plans import quality as qa
+
+    lake = Lake(spark, root)
+    return qa.data_freshness(
+        {"fact_flights": qa.load_day(F.col("ingestion_date")), "silver_weather": F.to_date("collected_at")},
+        {"fact_flights": lake.fact_flights, "silver_weather": lake.silver_weather},
+        F.lit(now).cast("timestamp"),
+    )
+
+
+def check_constraints(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.plans import quality as qa
+
+    lake = Lake(spark, root)
+    return qa.check_constraints(spark, lake.stage_flights, lake.dim_airport)
+
+
+def check_ranges(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.plans import quality as qa
+
+    lake = Lake(spark, root)
+    metrics = marts.airport_metrics(lake.reconciled)
+    return qa.check_ranges(
+        spark,
+        [
+            ("delay_range", lake.fact_flights, F.col("delay_minutes").between(0, 1440)),
+            ("rate_range", metrics, F.col("on_time_rate").between(0, 1)),
+            (
+                "coordinates",
+                lake.dim_airport,
+                F.coalesce(F.col("latitude_deg").between(-90, 90), F.lit(True))
+                & F.coalesce(F.col("longitude_deg").between(-180, 180), F.lit(True)),
+            ),
+            ("temperature_range", lake.silver_weather, F.col("temperature_c").between(-80, 60)),
+            ("wind_range", lake.silver_weather, F.col("wind_speed_ms").between(0, 100)),
+            ("positive", metrics, F.col("total_flights") > 0),
+        ],
+    )
+
+
+def table_inventory(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.plans import quality as qa
+    from aerolith.sources.tables import TABLE_NAMES
+
+    lake = Lake(spark, root)
+    return qa.table_inventory({name: lake.raw(name) for name in TABLE_NAMES})
+
+
+# ------------------------------------------------------------------ serving and export
+
+
+def replace_serving_table(spark: SparkSession, root: str) -> DataFrame:
+    """Load airport metrics as a new serving version, switch readers to it, read it back."""
+    from aerolith.sources.sinks import read_current, replace_table
+    from aerolith.sources.work import fresh_dir
+
+    serving = fresh_dir(spark, "serving-airport-metrics")
+    replace_table(marts.airport_metrics(Lake(spark, root).reconciled), serving)
+    return read_current(spark, serving)
+
+
+def publish_if_changed(spark: SparkSession, root: str, floor_seconds: float = 900.0) -> DataFrame:
+    """Publish airport metrics into an empty serving folder: changed and published on a first run."""
+    from aerolith.sources.sinks import publish_if_changed as publish
+    from aerolith.sources.work import fresh_dir
+
+    serving = fresh_dir(spark, "serving-airport-metrics")
+    mart = marts.airport_metrics(Lake(spark, root).reconciled)
+    return publish(mart, "airport_metrics", serving, floor_seconds, F.current_timestamp())
+
+
+def publish_increment_flights(spark: SparkSession, root: str, mark: str | None = None, limit: int = 20000,
+                              schema_changed: bool = False) -> DataFrame:
+    """Silver flights newer than ``mark`` (oldest first, ``limit`` plus boundary ties), upserted on flight_id."""
+    from aerolith.sources.sinks import increment_since, upsert_serving
+    from aerolith.sources.work import fresh_dir
+
+    rows = Lake(spark, root).silver_flights.select(
+        "flight_id", "callsign", "departure_icao", "arrival_icao", "status", "delay_minutes", "source",
+        "collected_at", "actual_arrival",
+    )
+    m = None
+    if mark is not None:
+        m = F.lit(mark).cast("timestamp")
+        if schema_changed:
+            m = m - F.expr("INTERVAL 24 HOURS")
+    inc = increment_since(rows, m, limit)
+    serving = fresh_dir(spark, "serving-flights")
+    upsert_serving(inc.drop("new_mark"), serving, ["flight_id"])
+    return inc
+
+
+def export_mart_files(spark: SparkSession, root: str) -> DataFrame:
+    """Export daily traffic as CSV and JSON lines; return the CSV read back as text."""
+    from aerolith.sources.sinks import export_result
+    from aerolith.sources.work import fresh_dir
+
+    csv_dir, _ = export_result(daily_traffic(spark, root), fresh_dir(spark, "export-daily-traffic"))
+    return spark.read.option("header", True).schema(
+        "flight_date string, total_flights string, avg_delay_minutes string, known_delay_flights string, on_time_rate string"
+    ).csv(csv_dir)
