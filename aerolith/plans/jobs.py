@@ -451,3 +451,139 @@ def export_mart_files(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.option("header", True).schema(
         "flight_date string, total_flights string, avg_delay_minutes string, known_delay_flights string, on_time_rate string"
     ).csv(csv_dir)
+
+
+# ------------------------------------------------------------------ positions
+
+
+def _position_rows(lake: Lake) -> DataFrame:
+    """Every landed position row with its parsed event time in ``_event_time``."""
+    from aerolith.functions.columns import parse_time
+
+    return lake.raw("positions").withColumn("_event_time", parse_time("collected_at"))
+
+
+def _legs(lake: Lake) -> DataFrame:
+    from aerolith.operators.geo import estimate_legs as legs
+
+    return legs(_position_rows(lake), lake.european_airports)
+
+
+def nearest_airport(spark: SparkSession, root: str, radius_km: float = 40.0) -> DataFrame:
+    from aerolith.operators.geo import nearest_airport as nearest
+
+    lake = Lake(spark, root)
+    out = nearest(lake.raw("positions"), lake.european_airports, radius_km)
+    return out.select("icao24", "collected_at", "received_at", "latitude", "longitude", "nearest_icao", "distance_km")
+
+
+def estimate_legs(spark: SparkSession, root: str) -> DataFrame:
+    return _legs(Lake(spark, root)).select(
+        "icao24", "callsign", "collected_at", "received_at", "origin_icao", "destination_icao", "flight_phase"
+    )
+
+
+def classify_aircraft(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.operators.classify import classify_aircraft as classify
+
+    lake = Lake(spark, root)
+    out = classify(lake.raw("positions"), lake.type_details, lake.operators)
+    return out.select(
+        "icao24", "collected_at", "received_at", "emitter_class", "operator_name", "operator_country", "airframe",
+        "aircraft_class", "is_cargo", "is_military",
+    )
+
+
+def position_emissions(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.operators.emissions import position_emissions as emissions
+
+    lake = Lake(spark, root)
+    out = emissions(lake.raw("positions"), lake.raw("fuel_burn"))
+    return out.select(
+        "icao24", "aircraft_type", "collected_at", "received_at", "fuel_burn_kg_per_hour", "co2_kg_per_hour", "co2_estimated"
+    )
+
+
+def learn_routes(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.operators.routes import learn_routes as learn
+
+    return learn(_legs(Lake(spark, root)))
+
+
+def resolve_routes(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.operators.routes import learn_routes as learn
+    from aerolith.operators.routes import resolve_routes as resolve
+
+    legs = _legs(Lake(spark, root))
+    out = resolve(legs, learn(legs))
+    return out.select(
+        "icao24", "callsign", "collected_at", "received_at", "route_origin", "route_destination", "route_source", "route"
+    )
+
+
+def route_segments(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.operators.routes import learn_routes as learn
+    from aerolith.operators.routes import resolve_routes as resolve
+    from aerolith.operators.routes import route_segments as segments
+
+    lake = Lake(spark, root)
+    legs = _legs(lake)
+    return segments(resolve(legs, learn(legs)), lake.european_airports)
+
+
+def live_state(spark: SparkSession, root: str) -> DataFrame:
+    """Latest fix per airframe heard from within 120 s of the newest fix (batch form)."""
+    from aerolith.plans import live
+
+    return live.live_state(Lake(spark, root).valid_positions)
+
+
+def project_positions(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.operators.geo import project_positions as project
+    from aerolith.plans import live
+
+    state = live.live_fixes(Lake(spark, root).valid_positions)
+    return project(state, state.agg(F.max("collected_at")).scalar())
+
+
+def merge_position_providers(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.plans import live
+
+    return live.merge_providers(Lake(spark, root).valid_positions)
+
+
+def airspace_summary(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.plans import live
+
+    return live.airspace_summary(Lake(spark, root).live_snapshot)
+
+
+def emergencies(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.plans import live
+
+    return live.emergencies(Lake(spark, root).live_snapshot)
+
+
+def search_live(spark: SparkSession, root: str, query: str = "qxa") -> DataFrame:
+    from aerolith.plans import live
+
+    return live.search_live(Lake(spark, root).live_snapshot, query)
+
+
+def live_emissions(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.plans import live
+
+    return live.live_emissions(Lake(spark, root).live_snapshot)
+
+
+def fleet_profile(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.plans import live
+
+    lake = Lake(spark, root)
+    return live.fleet_profile(lake.live_snapshot, lake.operators)
+
+
+def daily_airframes_approx(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.plans import live
+
+    return live.daily_airframes_approx(Lake(spark, root).valid_positions)
