@@ -587,3 +587,250 @@ def daily_airframes_approx(spark: SparkSession, root: str) -> DataFrame:
     from aerolith.plans import live
 
     return live.daily_airframes_approx(Lake(spark, root).valid_positions)
+
+
+# ------------------------------------------------------------------ streams
+
+
+def drain_bus_to_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the bus into a fresh Bronze zone (checkpointed) and read the landed rows back."""
+    from aerolith.sources.work import fresh_dir
+    from aerolith.streaming import jobs as st
+
+    use_lake = Lake(spark, root)
+    del use_lake
+    bronze, ckpt = fresh_dir(spark, "bronze"), fresh_dir(spark, "ckpt-drain")
+    st.drain_bus_to_bronze(spark, root, bronze, ckpt)
+    back = spark.read.schema(
+        "message_id bigint, record string, published_at timestamp, dataset string, ingestion_date string"
+    ).parquet(bronze)
+    return back.select("message_id", "dataset", "record", "published_at", "ingestion_date")
+
+
+def live_state_stream(spark: SparkSession, root: str, ttl_seconds: int = 120) -> DataFrame:
+    """Latest fix per airframe kept by a checkpointed stream; airframes silent for ``ttl_seconds`` expire on read."""
+    from aerolith.sources.sinks import read_current
+    from aerolith.sources.work import fresh_dir
+    from aerolith.streaming import jobs as st
+
+    Lake(spark, root)
+    table, ckpt = fresh_dir(spark, "live-positions"), fresh_dir(spark, "ckpt-live")
+    st.live_positions_stream(spark, root, table, ckpt)
+    state = read_current(spark, table)
+    now = state.agg(F.max("collected_at")).scalar()
+    keep = state.filter(F.col("collected_at") >= now - F.make_dt_interval(secs=F.lit(float(ttl_seconds))))
+    return keep.select(
+        "icao24", F.trim("callsign").alias("callsign"), "latitude", "longitude", "altitude", "velocity", "heading",
+        "on_ground", "collected_at",
+    )
+
+
+def sample_positions(spark: SparkSession, root: str) -> DataFrame:
+    """One snapshot per airframe per 300 s window, kept by a checkpointed stream."""
+    from aerolith.sources.sinks import read_current
+    from aerolith.sources.work import fresh_dir
+    from aerolith.streaming import jobs as st
+
+    Lake(spark, root)
+    table, ckpt = fresh_dir(spark, "sampled-positions"), fresh_dir(spark, "ckpt-sample")
+    st.sample_positions_stream(spark, root, table, ckpt)
+    return read_current(spark, table).select(
+        "window_start", "icao24", F.trim("callsign").alias("callsign"), "latitude", "longitude", "altitude", "velocity",
+        "collected_at",
+    )
+
+
+def track_routes(spark: SparkSession, root: str) -> DataFrame:
+    """Final pair counts of the online route tracker."""
+    from aerolith.sources.sinks import read_current
+    from aerolith.sources.work import fresh_dir
+    from aerolith.streaming import jobs as st
+
+    Lake(spark, root)
+    pairs, labels, ckpt = fresh_dir(spark, "route-pairs"), fresh_dir(spark, "route-labels"), fresh_dir(spark, "ckpt-routes")
+    st.track_routes_stream(spark, root, pairs, labels, ckpt)
+    return read_current(spark, pairs).select("callsign", "origin", "destination", "count")
+
+
+def stream_health(spark: SparkSession, root: str) -> DataFrame:
+    """Keys held, rows seen, last update, age and degradation per live section."""
+    from aerolith.functions.columns import parse_time
+    from aerolith.plans import live
+
+    lake = Lake(spark, root)
+    valid = lake.valid_positions
+    now = valid.agg(F.max("collected_at")).scalar()
+    state = live.live_fixes(valid, now)
+    pos = valid.agg(F.count(F.lit(1)).alias("rows_seen"), F.max("collected_at").alias("last_update")).select(
+        F.lit("positions").alias("section"),
+        state.agg(F.count(F.lit(1))).scalar().alias("keys"),
+        "rows_seen",
+        "last_update",
+    )
+    recent = lake.silver_flights.filter(F.col("collected_at") >= now - F.expr("INTERVAL 12 HOURS"))
+    fl_ = lake.raw("flight_reports").agg(
+        F.count(F.lit(1)).alias("rows_seen"), F.max(parse_time("collected_at")).alias("last_update")
+    ).select(
+        F.lit("flights").alias("section"),
+        F.least(recent.agg(F.count(F.lit(1))).scalar(), F.lit(20000)).cast("bigint").alias("keys"),
+        "rows_seen",
+        "last_update",
+    )
+    both = pos.unionByName(fl_)
+    age = (F.unix_seconds(now) - F.unix_seconds("last_update")).cast("bigint")
+    return both.select(
+        "section",
+        F.col("keys").cast("bigint").alias("keys"),
+        "rows_seen",
+        "last_update",
+        age.alias("age_seconds"),
+        F.when(F.col("section") == "positions", (F.col("keys") == 0) | F.coalesce(age > 120, F.lit(True))).otherwise(F.lit(False)).alias(
+            "degraded"
+        ),
+    )
+
+
+# ------------------------------------------------------------------ feeds and bus
+
+
+def normalise_adsb(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.sources import feeds
+
+    return feeds.normalise_adsb(Lake(spark, root).raw("payloads"))
+
+
+def normalise_state_vectors(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.sources import feeds
+
+    return feeds.normalise_state_vectors(Lake(spark, root).raw("payloads"))
+
+
+def normalise_movements(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.sources import feeds
+
+    return feeds.normalise_movements(Lake(spark, root).raw("payloads"))
+
+
+def normalise_schedules(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.sources import feeds
+
+    lake = Lake(spark, root)
+    return feeds.normalise_schedules(lake.raw("payloads"), ref.iata_to_icao(lake.raw("airports")))
+
+
+def normalise_metar(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.sources import feeds
+
+    return feeds.normalise_metar(Lake(spark, root).raw("payloads"))
+
+
+def normalise_taf(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.operators.silver import taf_rows
+
+    return taf_rows(Lake(spark, root).raw("weather_reports"))
+
+
+def normalise_current_weather(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.sources import feeds
+
+    return feeds.normalise_current_weather(Lake(spark, root).raw("payloads"))
+
+
+def explode_forecast(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.sources import feeds
+
+    return feeds.explode_forecast(Lake(spark, root).raw("payloads"))
+
+
+def decode_passenger_cube(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.sources import feeds
+
+    return feeds.decode_passenger_cube(Lake(spark, root).raw("payloads"))
+
+
+def classify_notams(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.sources import feeds
+
+    return feeds.classify_notams(Lake(spark, root).raw("notams"))
+
+
+def notam_summary(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.sources import feeds
+
+    latest = feeds.latest_notams(feeds.classify_notams(Lake(spark, root).raw("notams")))
+    return marts.notam_summary(latest)
+
+
+def top_notam_locations(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.sources import feeds
+
+    latest = feeds.latest_notams(feeds.classify_notams(Lake(spark, root).raw("notams")))
+    return marts.top_notam_locations(latest)
+
+
+def normalise_fuel(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.sources import bus
+
+    return bus.normalise_fuel(Lake(spark, root).raw("bus_messages")).drop("published_at")
+
+
+def fuel_price_series(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.sources import bus
+
+    return marts.fuel_price_series(bus.normalise_fuel(Lake(spark, root).raw("bus_messages")))
+
+
+def silver_reference(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.operators.silver import clean_reference
+    from aerolith.sources import bus
+
+    return clean_reference(bus.route_messages(Lake(spark, root).raw("bus_messages")))[0]
+
+
+def encode_events(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.sources import bus
+
+    lake = Lake(spark, root)
+    return bus.encode_positions(lake.raw("positions")).unionByName(bus.encode_weather(lake.raw("weather_reports")))
+
+
+def union_position_batches(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.sources import bus
+
+    lake = Lake(spark, root)
+    return bus.union_position_batches(lake.raw("positions"), lake.raw("bus_messages"))
+
+
+def tag_reference_records(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    return ref.tag_reference(
+        {
+            "route": (lake.routes, ("airline", "origin", "destination")),
+            "airport": (lake.european_airports, ("icao",)),
+            "aircraft": (lake.fleet, ("type_icao",)),
+            "emission": (lake.emission_factors, ("aircraft_type",)),
+        }
+    )
+
+
+def export_recent_positions(spark: SparkSession, root: str, now: str | None = None, hours: int = 6) -> DataFrame:
+    """Append positions landed in the last ``hours`` to a raw zone partitioned by landing day.
+
+    The window is keyed by its end instant: a run whose window was already
+    exported writes nothing, so re-running with the same ``now`` adds no rows.
+    """
+    from aerolith.sources.sinks import append_partitioned
+    from aerolith.sources.work import fresh_dir
+
+    pos = Lake(spark, root).raw("positions")
+    end = F.lit(now).cast("timestamp") if now else pos.agg(F.max("received_at")).scalar()
+    rows = pos.filter(F.col("received_at").between(end - F.make_dt_interval(hours=F.lit(hours)), end)).select(
+        "icao24", "callsign", "latitude", "longitude", "altitude", "collected_at", "received_at",
+        F.date_format("received_at", "yyyy-MM-dd").alias("dt"),
+    )
+    zone = fresh_dir(spark, "raw-positions")
+    append_partitioned(rows, zone, ["dt"])
+    return spark.read.schema(
+        "icao24 string, callsign string, latitude double, longitude double, altitude double, collected_at string, "
+        "received_at timestamp, dt string"
+    ).parquet(zone)
