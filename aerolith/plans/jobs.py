@@ -547,9 +547,15 @@ def project_positions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_position_providers(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.functions.columns import parse_time, upper_trim
     from aerolith.plans import live
 
-    return live.merge_providers(Lake(spark, root).valid_positions)
+    raw = Lake(spark, root).raw("positions")
+    rows = raw.select(
+        upper_trim("icao24").alias("icao24"), "source", "callsign", "latitude", "longitude", "altitude", "received_at",
+        parse_time("collected_at").alias("collected_at"), F.col("collected_at").alias("collected_text"),
+    ).filter(F.col("icao24").isNotNull())
+    return live.merge_providers(rows)
 
 
 def airspace_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -597,8 +603,7 @@ def drain_bus_to_bronze(spark: SparkSession, root: str) -> DataFrame:
     from aerolith.sources.work import fresh_dir
     from aerolith.streaming import jobs as st
 
-    use_lake = Lake(spark, root)
-    del use_lake
+    Lake(spark, root)
     bronze, ckpt = fresh_dir(spark, "bronze"), fresh_dir(spark, "ckpt-drain")
     st.drain_bus_to_bronze(spark, root, bronze, ckpt)
     back = spark.read.schema(
@@ -834,3 +839,108 @@ def export_recent_positions(spark: SparkSession, root: str, now: str | None = No
         "icao24 string, callsign string, latitude double, longitude double, altitude double, collected_at string, "
         "received_at timestamp, dt string"
     ).parquet(zone)
+
+
+# ------------------------------------------------------------------ warehouse, cycle and workbench
+
+
+def station_weather_summary(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.plans import warehouse as wh
+
+    return wh.station_weather_summary(Lake(spark, root).silver_weather)
+
+
+def station_outlook(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.plans import warehouse as wh
+
+    lake = Lake(spark, root)
+    return wh.station_outlook(lake.silver_weather, lake.forecasts, lake.european_airports)
+
+
+def insights(spark: SparkSession, root: str) -> DataFrame:
+    from aerolith.plans import warehouse as wh
+
+    return wh.insights(Lake(spark, root))
+
+
+def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Build and write the warehouse star schema into a fresh folder; list its tables."""
+    from aerolith.plans import warehouse as wh
+    from aerolith.sources.work import fresh_dir
+
+    return wh.build_star_schema(Lake(spark, root), fresh_dir(spark, "warehouse"))
+
+
+def lake_cycle(spark: SparkSession, root: str) -> DataFrame:
+    """One scheduled cycle: drain the bus to Bronze, clean to silver, rebuild warehouse and marts, measure quality."""
+    from aerolith.plans import warehouse as wh
+    from aerolith.sources.sinks import replace_table
+    from aerolith.sources.work import fresh_dir
+    from aerolith.streaming import jobs as st
+
+    lake = Lake(spark, root)
+    base = fresh_dir(spark, "lake-cycle")
+    st.drain_bus_to_bronze(spark, root, f"{base}/bronze", f"{base}/checkpoints/drain")
+    for name, df in (("silver_flights", lake.silver_flights), ("silver_weather", lake.silver_weather),
+                     ("silver_positions", lake.silver_positions)):
+        replace_table(df, f"{base}/silver/{name}")
+    wh.build_star_schema(lake, f"{base}/warehouse")
+    for name, df in wh.mart_tables(lake).items():
+        replace_table(df, f"{base}/gold/{name}")
+    return quality_report(spark, root)
+
+
+def sql_workbench(spark: SparkSession, root: str) -> DataFrame:
+    """Register the star schema and marts as views and run an example read-only query."""
+    from aerolith.plans import warehouse as wh
+
+    lake = Lake(spark, root)
+    wh.register_views(spark, {**wh.star_tables(lake), **wh.mart_tables(lake)})
+    return wh.read_only_sql(spark, wh.WORKBENCH_EXAMPLE)
+
+
+def live_fleet_picture(spark: SparkSession, root: str) -> DataFrame:
+    """Raw position polls to the live enriched fleet.
+
+    ADS-B and state-vector payloads are normalised, merged (ADS-B first, the
+    state vectors adding missing airframes), classified, given emissions and
+    legs, labelled with routes learned from the same legs, and reduced to the
+    latest fix per airframe.
+    """
+    from aerolith.operators.classify import classify_aircraft
+    from aerolith.operators.emissions import position_emissions
+    from aerolith.operators.geo import estimate_legs
+    from aerolith.operators.routes import learn_routes, resolve_routes
+    from aerolith.plans import live
+    from aerolith.sources import feeds
+
+    lake = Lake(spark, root)
+    payloads = lake.raw("payloads")
+    cols = ["icao24", "callsign", "latitude", "longitude", "altitude", "velocity", "heading", "vertical_rate",
+            "on_ground", "squawk", "source", "collected_at"]
+    adsb = feeds.normalise_adsb(payloads)
+    states = feeds.normalise_state_vectors(payloads)
+    polls = adsb.select(*cols, "registration", "aircraft_type", "category").unionByName(
+        states.select(*cols, F.lit(None).cast("string").alias("registration"), F.lit(None).cast("string").alias("aircraft_type"),
+                      F.lit(None).cast("string").alias("category"))
+    ).withColumn("received_at", F.col("collected_at")).withColumn("collected_text", F.col("collected_at").cast("string"))
+    merged_keys = live.merge_providers(polls).select("icao24", "source", "collected_at")
+    latest = polls.join(merged_keys, ["icao24", "source", "collected_at"], "left_semi")
+    latest = first_per_key_latest(latest)
+    enriched = classify_aircraft(latest, lake.type_details, lake.operators)
+    enriched = position_emissions(enriched, lake.raw("fuel_burn"))
+    legs_all = estimate_legs(polls.withColumn("_event_time", F.col("collected_at")), lake.european_airports)
+    pairs = learn_routes(legs_all)
+    enriched = estimate_legs(enriched.withColumn("_event_time", F.col("collected_at")), lake.european_airports)
+    routed = resolve_routes(enriched, pairs)
+    return routed.select(
+        "icao24", F.trim("callsign").alias("callsign"), "source", "aircraft_type", "latitude", "longitude", "altitude",
+        "velocity", "heading", "on_ground", "collected_at", "aircraft_class", "emitter_class", "co2_kg_per_hour",
+        "co2_estimated", "flight_phase", "route_origin", "route_destination", "route_source",
+    )
+
+
+def first_per_key_latest(df: DataFrame) -> DataFrame:
+    from aerolith.functions.frames import first_per_key
+
+    return first_per_key(df, ["icao24"], [F.col("collected_at").desc_nulls_last(), F.col("source").asc()])
