@@ -39,6 +39,12 @@ def split_quarantine(df: DataFrame, rule: Column, reason: Column, now: Column |
     return valid, rejected
 
 
+# Size checks are remembered briefly per plan, so jobs that reuse a lookup do not
+# count it again; a long-lived session re-checks after this many seconds.
+SIZE_CHECK_TTL_SECONDS = 300.0
+_size_checks: dict[tuple[int, int, int], tuple[float, bool]] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_ROW_LIMIT) -> DataFrame:
     """Broadcast a lookup only after checking that it is small.
 
@@ -46,8 +52,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_ROW_LIMIT) -> DataFr
     cheap job over a reference table. Larger inputs are returned unhinted so
     that Catalyst and adaptive execution pick a shuffle join instead.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    import time
+
+    key = (id(df.sparkSession), df.semanticHash(), max_rows)
+    now = time.monotonic()
+    hit = _size_checks.get(key)
+    if hit is None or now - hit[0] > SIZE_CHECK_TTL_SECONDS:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _size_checks[key] = (now, small)
+    else:
+        small = hit[1]
+    return F.broadcast(df) if small else df
 
 
 def conform(df: DataFrame, schema: str) -> DataFrame:
