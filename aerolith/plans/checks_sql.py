@@ -315,3 +315,33 @@ TOP_SCORED_AIRPORTS_SQL = (
     "WHERE size = 'large_airport' ORDER BY score DESC, icao, airport_id LIMIT 20"
 )
 
+
+DELAY_HISTOGRAM_SQL = f"""WITH {FACT_FLIGHTS_CTE.strip()}
+SELECT CASE WHEN delay_minutes IS NULL THEN 'Unknown' WHEN delay_minutes <= 0 THEN 'On time'
+    WHEN delay_minutes <= 15 THEN 'Minor (0-15 min)' WHEN delay_minutes <= 60 THEN 'Moderate (15-60 min)'
+    WHEN delay_minutes <= 180 THEN 'Severe (1-3 hours)' ELSE 'Critical (>3 hours)' END AS delay_bucket,
+  count(*) AS count
+FROM fact_flights WHERE status IS NOT NULL AND status <> 'cancelled' GROUP BY 1"""
+
+SECTOR_LOADING_SQL = f"""WITH {FACT_FLIGHTS_CTE.strip()}
+SELECT departure_icao AS sector_code, CAST(scheduled_departure AS DATE) AS date, count(*) AS flight_count,
+  avg(delay_minutes) AS avg_delay_minutes
+FROM fact_flights WHERE scheduled_departure IS NOT NULL GROUP BY 1, 2
+ORDER BY date DESC, flight_count DESC, sector_code ASC NULLS LAST LIMIT 100"""
+
+CLASSIFY_NOTAMS_SQL = """WITH n AS (
+  SELECT *, coalesce(nullif(id, ''), nullif(notamId, ''), nullif(number, '')) AS nid,
+    coalesce(text, message, '') AS t FROM notams
+), u AS (SELECT *, upper(t) AS ut FROM n)
+SELECT nid AS notam_id, location AS icao_location,
+  CASE WHEN (contains(ut, 'RWY') OR contains(ut, 'RUNWAY')) AND (contains(ut, 'CLSD') OR contains(ut, 'CLOSED')) THEN 'runway_closure'
+    WHEN (contains(ut, 'TWY') OR contains(ut, 'TAXIWAY')) AND (contains(ut, 'CLSD') OR contains(ut, 'CLOSED')) THEN 'taxiway_closure'
+    WHEN contains(ut, 'NAV') OR contains(ut, 'VOR') OR contains(ut, 'NDB') OR contains(ut, 'ILS') THEN 'navaid'
+    WHEN contains(ut, 'OBST') OR contains(ut, 'CRANE') OR contains(ut, 'TOWER') THEN 'obstacle'
+    WHEN contains(ut, 'AIRSPACE') OR contains(ut, 'RESTRICTED') OR contains(ut, 'PROHIBITED') THEN 'airspace'
+    WHEN contains(ut, 'BIRD') OR contains(ut, 'FLOCK') THEN 'bird_activity'
+    WHEN contains(ut, 'SNOW') OR contains(ut, 'ICE') OR contains(ut, 'FROST') THEN 'weather'
+    ELSE 'other' END AS notam_type,
+  substring(t, 1, 500) AS message, qualification, coalesce(validFrom, startDate) AS valid_from,
+  coalesce(validTo, endDate) AS valid_to, collected_at
+FROM u WHERE nid IS NOT NULL"""

@@ -32,6 +32,11 @@ CASES = [
     ("load_airports", q.LOAD_AIRPORTS_SQL),
     ("score_airports", q.SCORE_AIRPORTS_SQL),
     ("top_scored_airports", q.TOP_SCORED_AIRPORTS_SQL),
+    ("emission_totals", q.EMISSION_TOTALS_SQL),
+    ("quality_trends", q.QUALITY_TRENDS_SQL),
+    ("delay_histogram", q.DELAY_HISTOGRAM_SQL),
+    ("sector_loading", q.SECTOR_LOADING_SQL),
+    ("classify_notams", q.CLASSIFY_NOTAMS_SQL),
 ]
 
 
