@@ -1,4 +1,8 @@
-"""Operator behaviour on small hand-built rows, including odd ones."""
+"""Operator behaviour on small hand-built rows, including odd ones.
+
+All flights, callsigns, airframe addresses, airports and fuel grids below are
+made up for these tests.
+"""
 
 from __future__ import annotations
 
