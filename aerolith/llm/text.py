@@ -32,10 +32,9 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = SLIC
 
 def words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, pa.Array]:
     """Offsets (one more than rows) into the flat array of all words; a null text has none."""
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    texts = pc.fill_null(texts.cast(pa.large_string()), "").take(pa.array(np.arange(len(texts))))  # the split needs an array of its own, not a slice
     lists = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
-    flat, offsets = lists.flatten(), lists.offsets.to_numpy().astype(np.int64)
-    offsets = offsets - offsets[0]
+    flat, offsets = lists.flatten(), np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False), dtype=np.int64)])
     filled = pc.greater(pc.binary_length(flat), 0)
     kept = np.concatenate([[0], np.cumsum(filled.to_numpy(zero_copy_only=False), dtype=np.int64)])
     return kept[offsets], flat.filter(filled)
