@@ -10,10 +10,9 @@ equal registers are about as likely as the sets are similar.
    with the smallest. The likelihood of how often one register exceeds, equals or falls
    below the other gives the similarity; pairs that cannot reach the threshold go.
 3. The rest are confirmed on the full shingle sets, and the links make components.
-4. What a bucket still holds apart is paired across components, except where too many
-   shingles of a node occur in no other candidate. These pairs are confirmed as well, so
-   no link within a bucket is lost, while a large group of copies is never compared with
-   itself.
+4. Nodes that a bucket still holds apart are paired across components if they share one of
+   their rarest shingles, and confirmed as well. So no link within a bucket is lost, while
+   a large group of copies is never compared with itself.
 """
 
 from __future__ import annotations
@@ -155,6 +154,32 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return shared.filter(100 * F.col("n") >= percent * (F.col("total") - F.col("n"))).select("a", "b")
 
 
+def pairs_across(shared: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of nodes in different components that may still be linked.
+
+    Only nodes of buckets that hold several components count. With the shingles of each set
+    in one common order, rarest first, the first shingle that two linked sets share leaves
+    enough shingles behind it in both. Shingles too far back in their set are left out, so
+    copies that strayed too far from a common original meet only through what is rare.
+    """
+    enough = lambda left, total: left * (100 + percent) >= total * percent
+    lead = roots.select(F.col("node").alias("lead"), F.col("root").alias("lead_root"))
+    known = shared.join(roots, "node", "left").join(lead, "lead", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"), F.coalesce("lead_root", "lead").alias("lead_root"))
+    known = stored(known, "bucket-components")
+    loose = known.join(known.filter("root <> lead_root").select("bucket").distinct(), "bucket", "left_semi").select("node", "root").distinct()
+
+    each = stored(sets.join(loose, "node"), "loose-sets").select("node", "root", F.size("shingles").alias("n"), F.explode("shingles").alias("s"))
+    common = each.join(each.groupBy("s").agg(F.count(F.lit(1)).alias("sets")), "s")
+    ranked = common.groupBy("node", "root", "n").agg(F.array_sort(F.collect_list(F.struct("sets", "s"))).alias("order"))
+    front = ranked.select("node", "root", "n", F.posexplode("order").alias("at", "e")).select("node", "root", "n", (F.col("n") - F.col("at")).alias("left"), F.col("e.s").alias("s"), F.col("e.sets").alias("sets"))
+    front = stored(front.filter((F.col("sets") > 1) & (100 * F.col("left") >= percent * F.col("n"))).drop("sets"), "rare-shingles")
+    sizes = front.groupBy("s", "root").agg(F.count(F.lit(1)).alias("size")).groupBy("s").agg(F.max_by("root", F.struct("size", "root")).alias("main"))
+    x, y = front.join(sizes, "s").filter("root <> main").alias("x"), front.alias("y")
+    possible = enough(F.least("x.left", "y.left"), F.col("x.n") + F.col("y.n"))
+    met = x.join(y, (F.col("x.s") == F.col("y.s")) & (F.col("x.root") != F.col("y.root")) & possible)
+    return met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every row with a doc_id.
 
@@ -186,21 +211,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     candidates = shared.select("node").distinct().join(nodes, "node").select(F.col("first").alias("doc_id"), "node")
     sets = stored(shingle_sets(docs.join(candidates, "doc_id"), shingle_words).dropDuplicates(["node"]), "shingle-sets")
     links = stored(confirmed(pairs, sets, percent), "confirmed")
-    root = components(links)
-
-    alone = sets.select("node", F.explode("shingles").alias("s")).groupBy("s").agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("in")).filter("in = 1")
-    alone = alone.groupBy("node").agg(F.count(F.lit(1)).alias("alone"))
-    known = sets.select("node", F.size("shingles").alias("n")).join(alone, "node", "left").join(root, "node", "left")
-    known = known.select("node", "n", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("common"), F.coalesce("root", "node").alias("root"))
-    known = stored(known.filter(100 * F.col("common") >= percent * F.col("n")), "candidates")
-    leads = root.select(F.col("node").alias("lead"), F.col("root").alias("lead_root"))
-    apart = shared.join(known, "node").join(leads, "lead", "left").withColumn("lead_root", F.coalesce("lead_root", "lead"))
-    apart = stored(apart.drop("lead"), "apart")
-    x, y = apart.filter("root <> lead_root").alias("x"), apart.alias("y")
-    possible = F.expr(f"x.root <> y.root and least(x.common, y.common) * {100 + percent} >= {percent} * (x.n + y.n)")
-    across = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & possible)
-    across = across.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-    links = links.unionByName(confirmed(stored(across, "pairs"), sets, percent))
+    across = stored(pairs_across(shared, sets, components(links), percent), "pairs")
+    links = links.unionByName(confirmed(across, sets, percent))
 
     linked = components(links)
     least = linked.join(nodes.select("node", "first"), "node")
