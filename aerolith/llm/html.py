@@ -1,0 +1,153 @@
+"""Main text of web pages by the distribution of text over lines.
+
+Markup is stripped so that each block of text becomes a line. Menus, page headers and
+footers, side columns, forms and other furniture leave blank lines instead. The text
+lengths are summed over a sliding window of lines: where the sum surges a stretch of text
+begins, where it dives to nothing the stretch ends. The stretch with most text outside
+links is the article, and all text between its two ends is kept.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator
+from html import unescape
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from aerolith.llm import text as tx
+
+WINDOW_LINES = 3
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|[^<]+|<", re.S)
+ATTRIBUTE = re.compile(r"(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.I)
+
+RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "xmp"}
+BREAKS = {"nav", "header", "footer", "aside", "dialog"}
+FURNITURE = BREAKS | {"form", "button", "select", "option", "label", "fieldset", "svg", "canvas", "template", "object", "audio", "video", "menu", "head"}
+EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+INLINE = {
+    "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark", "nobr", "q",
+    "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
+}
+ROOTS = {"html", "body", "article", "main"}
+ENDED_BY_NEXT = {"p", "li", "dt", "dd", "tr", "td", "th"}
+# Names of classes, ids and roles that mark what is not the article.
+NAMES = {
+    "ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sponsored", "promo", "promotion", "banner", "cookie", "cookies", "consent", "gdpr", "notice", "notices",
+    "notification", "alert", "popup", "modal", "overlay", "newsletter", "subscribe", "subscription", "signup", "login", "social", "share", "sharing", "comment", "comments",
+    "disqus", "replies", "sidebar", "complementary", "menu", "nav", "navbar", "navigation", "breadcrumb", "breadcrumbs", "masthead", "header", "footer", "contentinfo",
+    "copyright", "disclaimer", "related", "recommended", "widget", "toolbar", "search", "pagination", "pager",
+}
+
+
+def is_furniture(tag: str, attributes: str) -> bool:
+    if tag in FURNITURE:
+        return True
+    if tag in ROOTS or not attributes or attributes.isspace():
+        return False
+    for name, value in ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), value.strip("\"'").lower()
+        if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and "display:none" in value.replace(" ", ""):
+            return True
+        if name in ("class", "id", "role") and not NAMES.isdisjoint(re.split(r"[^a-z]+", value)):
+            return True
+    return False
+
+
+def lines(html: str) -> list[tuple[str, int, bool]]:
+    """Each block's text, its length outside links, and whether it lies in an article or main element."""
+    out: list[tuple[str, int, bool]] = []
+    parts: list[str] = []
+    free = links = inside = at = 0
+    lower = html.lower()
+
+    def close(blank: int = 0) -> None:
+        nonlocal parts, free
+        text = " ".join(unescape("".join(parts)).split())
+        if text:
+            out.append((text, min(free, len(text)), inside > 0))
+        parts, free = [], 0
+        out.extend([("", 0, inside > 0)] * blank)
+
+    while m := TOKEN.match(html, at):
+        at, tag = m.end(), (m[2] or "").lower()
+        if not tag:
+            if m[0][:2] not in ("<!", "<?"):
+                parts.append(m[0])
+                free += 0 if links else len(m[0].strip())
+            continue
+        if m[1]:
+            links -= tag == "a" and links > 0
+            if tag not in INLINE:
+                close()
+            inside -= tag in ("article", "main") and inside > 0
+            continue
+        if tag in RAW:
+            end = lower.find(f"</{tag}", at)
+            at = len(html) if end < 0 else html.find(">", end) + 1 or len(html)
+        elif tag not in EMPTY and is_furniture(tag, m[3]):
+            close(WINDOW_LINES if tag in BREAKS and not inside else 0)
+            at = after(html, lower, tag, at)
+        elif tag == "br":
+            parts.append(" ")
+        elif tag == "a":
+            links += 1
+        elif tag not in INLINE:
+            links = 0
+            close()
+            inside += tag in ("article", "main")
+    close()
+    return out
+
+
+def after(html: str, lower: str, tag: str, at: int) -> int:
+    """Where an element that began before ``at`` ends; if it is never closed, at the next article or the page's end."""
+    depth, end = 1, re.compile(rf"<(/?){re.escape(tag)}(?=[\s/>])", re.I)
+    start = at
+    for m in end.finditer(html, at):
+        if not m[1] and tag in ENDED_BY_NEXT:
+            return m.start()
+        depth += -1 if m[1] else 1
+        if not depth:
+            return html.find(">", m.end()) + 1 or len(html)
+    opened = [x for x in (lower.find("<article", start), lower.find("<main", start)) if x >= 0]
+    return min(opened, default=len(html))
+
+
+def main_text(html: str | None) -> str:
+    """The article's blocks in page order, joined by line feeds; empty if the page has none."""
+    found = lines(html or "")
+    if any(inside and text for text, _, inside in found):
+        found = [x if x[2] else ("", 0, False) for x in found]
+    length = [free for _, free, _ in found]
+    best, most, start = (0, 0), 0, None
+    for i in range(len(found) + 1):
+        window = sum(length[i : i + WINDOW_LINES])
+        if window and start is None:
+            start = i
+        elif not window and start is not None:
+            if (size := sum(length[start:i])) > most:
+                best, most = (start, i), size
+            start = None
+    return "\n".join(text for text, _, _ in found[slice(*best)] if text)
+
+
+def extract(pages: DataFrame) -> DataFrame:
+    """page_id, url, text and n_chars of every row; null and empty pages have an empty text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in tx.slices(batches, "html"):
+            texts = [main_text(x) for x in batch.column("html").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"]
+            )
+
+    pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
+    return pages.mapInArrow(run, "page_id long, url string, text string, n_chars long")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return extract(spark.read.parquet(f"{root}/pages.parquet"))
