@@ -221,7 +221,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     blocks = stored(encoded(docs), "blocks")
-    words = block_words(blocks).repartition("word")  # one exchange serves both the sum and the join
+    words = block_words(blocks)
     counts = words.groupBy("word").agg(F.sum("n").alias("c"))
     known = stored(words.select("block", "at", "word").join(counts, "word"), "word-counts")
 

@@ -93,8 +93,7 @@ def mark_repeats(docs: DataFrame, size: int = WINDOW_WORDS, anchor: int = ANCHOR
             ids = batch.column("doc_id").to_numpy()
             yield pa.RecordBatch.from_arrays([pa.array(least[new].view(np.int64)), pa.array(ids[row[new]]), pa.array(again[new])], ["anchor", "doc_id", "again"])
 
-    # one exchange serves both the count and the join
-    found = texts.mapInArrow(anchors, "anchor long, doc_id long, again boolean").repartition("anchor")
+    found = stored(texts.mapInArrow(anchors, "anchor long, doc_id long, again boolean"), "anchors")
     often = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.max("again").alias("again")).filter("n > 1 or again").select("anchor")
     repeated = stored(found.join(often, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")), "repeated-anchors")
 
