@@ -1,4 +1,4 @@
-"""DataFrame-level helpers: de-duplication, quarantine splits, bounded broadcasts."""
+"""DataFrame-level helpers: de-duplication, quarantine splits."""
 
 from __future__ import annotations
 
@@ -9,12 +9,6 @@ from pyspark.sql import functions as F
 
 from aerolith.functions.columns import col_
 
-# Reference lookups (airports, aircraft types, operators, fuel rates) are
-# broadcast only while they stay below this many rows; beyond it the planner
-# is left to choose a shuffle join.
-LOOKUP_ROW_LIMIT = 2_000_000
-
-
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep one row per key: the first in ``order``.
 
@@ -37,40 +31,3 @@ def split_quarantine(df: DataFrame, rule: Column, reason: Column, now: Column |
     stamp = now if now is not None else F.current_timestamp()
     rejected = df.filter(~ok).withColumn("quarantine_reason", reason).withColumn("quarantined_at", stamp)
     return valid, rejected
-
-
-# Size checks are remembered briefly per plan, so jobs that reuse a lookup do not
-# count it again; a long-lived session re-checks after this many seconds.
-SIZE_CHECK_TTL_SECONDS = 300.0
-_size_checks: dict[tuple[int, int, int], tuple[float, bool]] = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_ROW_LIMIT) -> DataFrame:
-    """Broadcast a lookup only after checking that it is small.
-
-    The check counts at most ``max_rows + 1`` rows of the lookup, which is a
-    cheap job over a reference table. Larger inputs are returned unhinted so
-    that Catalyst and adaptive execution pick a shuffle join instead.
-    """
-    import time
-
-    key = (id(df.sparkSession), df.semanticHash(), max_rows)
-    now = time.monotonic()
-    hit = _size_checks.get(key)
-    if hit is None or now - hit[0] > SIZE_CHECK_TTL_SECONDS:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _size_checks[key] = (now, small)
-    else:
-        small = hit[1]
-    return F.broadcast(df) if small else df
-
-
-def conform(df: DataFrame, schema: str) -> DataFrame:
-    """Project onto a fixed schema given as DDL; absent columns become typed NULLs."""
-    st = df.sparkSession.createDataFrame([], schema).schema
-    have = set(df.columns)
-    cols = []
-    for f in st.fields:
-        c = F.col(f.name) if f.name in have else F.lit(None)
-        cols.append(c.cast(f.dataType).alias(f.name))
-    return df.select(*cols)

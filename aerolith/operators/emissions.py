@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolith.functions.columns import nan_to_null, round_half_up
-from aerolith.functions.frames import bounded_broadcast
 from aerolith.operators.reference import CO2_PER_KG_FUEL, FUEL_DENSITY_KG_PER_L
 
 # Pseudo types of ground vehicles and towers: they burn no fuel.
@@ -35,7 +34,7 @@ def position_emissions(positions: DataFrame, fuel_burn: DataFrame) -> DataFrame:
     rate counts as level). Otherwise the type's flat rate, else the default
     type's flat rate flagged as estimated.
     """
-    fb = bounded_broadcast(
+    fb = (
         fuel_burn.select(
             F.upper(F.trim("aircraft_type")).alias("_code"),
             F.col("cruise_lph").alias("_cruise"),
@@ -59,7 +58,7 @@ def position_emissions(positions: DataFrame, fuel_burn: DataFrame) -> DataFrame:
     )
     flat = F.col("_cruise") * F.lit(FUEL_DENSITY_KG_PER_L)
     fallback = default_cruise * F.lit(FUEL_DENSITY_KG_PER_L)
-    ground = F.col("_code").isin(*GROUND_PSEUDO_TYPES)
+    ground = F.coalesce(F.col("_code").isin(*GROUND_PSEUDO_TYPES), F.lit(False))
     fuel = (
         F.when(ground, F.lit(0.0))
         .when(grid_fuel.isNotNull(), round_half_up(grid_fuel, 1))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolith.functions.columns import haversine_km, minutes_between, non_empty
-from aerolith.functions.frames import bounded_broadcast, first_per_key
+from aerolith.functions.frames import first_per_key
 from aerolith.operators.reference import CO2_PER_KG_FUEL, FUEL_DENSITY_KG_PER_L
 
 # Flat fuel burn per kilometre used for flight-level CO2 estimates.
@@ -20,7 +20,7 @@ def flight_details(staged: DataFrame, dim_airport: DataFrame, airlines: DataFram
     Both lookups are checked for size and broadcast, so the flights are never
     shuffled for this step.
     """
-    ap = bounded_broadcast(dim_airport.select("airport_icao", "name", "iso_country"))
+    ap = dim_airport.select("airport_icao", "name", "iso_country")
     dep = ap.select(
         F.col("airport_icao").alias("departure_icao"),
         F.col("name").alias("departure_airport_name"),
@@ -31,7 +31,7 @@ def flight_details(staged: DataFrame, dim_airport: DataFrame, airlines: DataFram
         F.col("name").alias("arrival_airport_name"),
         F.col("iso_country").alias("arrival_country"),
     )
-    al = bounded_broadcast(airlines.select("airline_icao", "airline_name"))
+    al = airlines.select("airline_icao", "airline_name")
     j = staged.join(dep, "departure_icao", "left").join(arr, "arrival_icao", "left").join(al, "airline_icao", "left")
     delay = F.col("delay_minutes")
     late = minutes_between("actual_arrival", "scheduled_arrival")
@@ -120,7 +120,7 @@ def flight_delays(staged: DataFrame) -> DataFrame:
 
 def flight_emissions(staged: DataFrame, dim_airport: DataFrame) -> DataFrame:
     """Great-circle distance between the two airports and CO2 from a flat burn per km."""
-    ap = bounded_broadcast(dim_airport.select("airport_icao", "latitude_deg", "longitude_deg"))
+    ap = dim_airport.select("airport_icao", "latitude_deg", "longitude_deg")
     dep = ap.select(F.col("airport_icao").alias("departure_icao"), F.col("latitude_deg").alias("_dlat"), F.col("longitude_deg").alias("_dlon"))
     arr = ap.select(F.col("airport_icao").alias("arrival_icao"), F.col("latitude_deg").alias("_alat"), F.col("longitude_deg").alias("_alon"))
     j = staged.join(dep, "departure_icao", "left").join(arr, "arrival_icao", "left")

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolith.functions.columns import haversine_km, nan_to_null
-from aerolith.functions.frames import bounded_broadcast
 
 BOX_DEG = 0.5
 GROUND_RADIUS_KM = 15.0
@@ -44,7 +43,7 @@ def airport_cells(airports: DataFrame, box_deg: float = BOX_DEG) -> DataFrame:
 
 
 def _with_candidates(points: DataFrame, airports: DataFrame, lat: Column, lon: Column, box_deg: float) -> DataFrame:
-    cells = bounded_broadcast(airport_cells(airports, box_deg))
+    cells = airport_cells(airports, box_deg)
     keyed = points.withColumn("_plat", lat).withColumn("_plon", lon)
     keyed = keyed.withColumn("_clat", F.floor(F.col("_plat") / box_deg)).withColumn("_clon", F.floor(F.col("_plon") / box_deg))
     j = keyed.join(cells, ["_clat", "_clon"], "left")

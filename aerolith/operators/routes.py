@@ -16,10 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerolith.functions.frames import bounded_broadcast
-
 ANCHOR_TTL_SECONDS = 12 * 3600
-PAIR_LIMIT_ROWS = 5_000_000
 
 
 def legs_for_learning(legs: DataFrame) -> DataFrame:
@@ -102,7 +99,6 @@ def resolve_routes(legs: DataFrame, pairs: DataFrame) -> DataFrame:
             )
         ).alias("_pairs")
     )
-    per_cs = bounded_broadcast(per_cs, PAIR_LIMIT_ROWS)
     j = legs.withColumn("_cs", F.upper(F.trim("callsign"))).join(per_cs, "_cs", "left")
     o, d = F.col("origin_icao"), F.col("destination_icao")
     agree = F.filter(
@@ -142,7 +138,7 @@ def route_segments(resolved: DataFrame, airports: DataFrame) -> DataFrame:
     pts = airports.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
         F.upper("icao").alias("icao"), "latitude", "longitude", "airport_id"
     )
-    pts = bounded_broadcast(
+    pts = (
         pts.withColumn("_rn", F.row_number().over(Window.partitionBy("icao").orderBy("airport_id"))).filter("_rn = 1")
     )
     po = pts.select(F.col("icao").alias("route_origin"), F.col("latitude").alias("_olat"), F.col("longitude").alias("_olon"))

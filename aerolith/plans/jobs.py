@@ -56,7 +56,7 @@ def stage_flights(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_positions_recent(spark: SparkSession, root: str) -> DataFrame:
-    return Lake(spark, root).fact_positions_recent
+    return Lake(spark, root).fact_positions_recent.drop("is_cargo", "is_military")
 
 
 def stage_positions(spark: SparkSession, root: str) -> DataFrame:
@@ -622,6 +622,8 @@ def live_state_stream(spark: SparkSession, root: str, ttl_seconds: int = 120) ->
     table, ckpt = fresh_dir(spark, "live-positions"), fresh_dir(spark, "ckpt-live")
     st.live_positions_stream(spark, root, table, ckpt)
     state = read_current(spark, table)
+    if state is None:  # nothing has landed yet
+        return live_state(spark, root)
     now = state.agg(F.max("collected_at")).scalar()
     keep = state.filter(F.col("collected_at") >= now - F.make_dt_interval(secs=F.lit(float(ttl_seconds))))
     return keep.select(
@@ -630,6 +632,11 @@ def live_state_stream(spark: SparkSession, root: str, ttl_seconds: int = 120) ->
     )
 
 
+SAMPLE_SCHEMA = (
+    "window_start timestamp, icao24 string, callsign string, latitude double, longitude double, altitude double, velocity double, collected_at timestamp"
+)
+
+
 def sample_positions(spark: SparkSession, root: str) -> DataFrame:
     """One snapshot per airframe per 300 s window, kept by a checkpointed stream."""
     from aerolith.sources.sinks import read_current
@@ -639,7 +646,10 @@ def sample_positions(spark: SparkSession, root: str) -> DataFrame:
     Lake(spark, root)
     table, ckpt = fresh_dir(spark, "sampled-positions"), fresh_dir(spark, "ckpt-sample")
     st.sample_positions_stream(spark, root, table, ckpt)
-    return read_current(spark, table).select(
+    sampled = read_current(spark, table)
+    if sampled is None:  # nothing has landed yet
+        return spark.createDataFrame([], SAMPLE_SCHEMA)
+    return sampled.select(
         "window_start", "icao24", F.trim("callsign").alias("callsign"), "latitude", "longitude", "altitude", "velocity",
         "collected_at",
     )
@@ -654,7 +664,10 @@ def track_routes(spark: SparkSession, root: str) -> DataFrame:
     Lake(spark, root)
     pairs, labels, ckpt = fresh_dir(spark, "route-pairs"), fresh_dir(spark, "route-labels"), fresh_dir(spark, "ckpt-routes")
     st.track_routes_stream(spark, root, pairs, labels, ckpt)
-    return read_current(spark, pairs).select("callsign", "origin", "destination", "count")
+    learned = read_current(spark, pairs)
+    if learned is None:  # nothing has landed yet
+        return spark.createDataFrame([], "callsign string, origin string, destination string, count bigint")
+    return learned.select("callsign", "origin", "destination", "count")
 
 
 def stream_health(spark: SparkSession, root: str) -> DataFrame:

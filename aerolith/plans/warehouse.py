@@ -201,7 +201,7 @@ def read_only_sql(spark: SparkSession, text: str) -> DataFrame:
     stmt = text.strip().rstrip(";").strip()
     if not stmt or stmt.split(None, 1)[0].upper() not in ("SELECT", "WITH"):
         raise ValueError("only queries (SELECT or WITH) are allowed")
-    return spark.sql(stmt)
+    return spark.sql(f"SELECT * FROM (\n{stmt}\n)")  # a command cannot stand in a subquery, also not behind WITH
 
 
 WORKBENCH_EXAMPLE = """

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolith.functions.columns import nan_to_null, parse_time, round_half_up
-from aerolith.functions.frames import bounded_broadcast
+from aerolith.sources.bus import record_map
 
 
 def num(c: Column) -> Column:
@@ -36,7 +36,7 @@ def _trim_or_empty(c: Column) -> Column:
 # ---------------------------------------------------------------- positions
 
 ADSB_SCHEMA = (
-    "struct<ac: array<struct<hex: string, flight: string, r: string, t: string, lat: string, lon: string, "
+    "struct<ac: array<struct<hex: string, flight: string, r: string, t: string, lat: double, lon: double, "
     "alt_baro: string, alt_geom: string, gs: string, track: string, true_heading: string, baro_rate: string, "
     "squawk: string, emergency: string, category: string, ground: string>>>"
 )
@@ -48,7 +48,7 @@ def normalise_adsb(payloads: DataFrame) -> DataFrame:
         "payload_id", "collected_at", F.explode(F.from_json("payload", ADSB_SCHEMA)["ac"]).alias("a")
     )
     a = F.col("a")
-    lat, lon = num(a["lat"]), num(a["lon"])
+    lat, lon = nan_to_null(a["lat"]), nan_to_null(a["lon"])  # quoted text is no number and reads as null
     return rows.filter((F.coalesce(a["hex"], F.lit("")) != "") & lat.isNotNull() & lon.isNotNull()).select(
         "payload_id",
         F.upper(a["hex"]).alias("icao24"),
@@ -171,7 +171,7 @@ def normalise_schedules(payloads: DataFrame, iata_map: DataFrame) -> DataFrame:
     f = F.col("f")
     code = F.coalesce(F.when(F.trim(f["flight_icao"]) != "", F.trim(f["flight_icao"])), F.when(F.trim(f["flight_iata"]) != "", F.trim(f["flight_iata"])))
     rows = rows.withColumn("_code", code).filter(F.col("_code").isNotNull())
-    m = bounded_broadcast(iata_map.select(F.col("iata").alias("_arr_iata"), F.col("icao").alias("_arr_mapped")))
+    m = iata_map.select(F.col("iata").alias("_arr_iata"), F.col("icao").alias("_arr_mapped"))
     rows = rows.withColumn("_arr_iata", F.upper(F.trim(f["arr_iata"]))).join(m, "_arr_iata", "left")
 
     def when_time(c: Column) -> Column:
@@ -244,11 +244,12 @@ CURRENT_SCHEMA = (
 
 def normalise_current_weather(payloads: DataFrame) -> DataFrame:
     """Current-weather responses flattened to one row per station response."""
-    rows = _provider(payloads, "current").select(
+    objects = _provider(payloads, "current").filter(record_map(F.col("payload")).isNotNull())
+    rows = objects.select(
         "payload_id", "collected_at", _req("station").alias("station_icao"), F.from_json("payload", CURRENT_SCHEMA).alias("w")
     )
     w = F.col("w")
-    return rows.filter(w.isNotNull()).select(
+    return rows.select(
         "payload_id",
         "station_icao",
         F.timestamp_seconds(w["dt"].try_cast("bigint")).alias("timestamp"),

@@ -46,13 +46,8 @@ def latest_committed(spark: SparkSession, folder: str, prefix: str = "v") -> str
 
 def write_curated(df: DataFrame, path: str, partition_col: str = "date") -> None:
     """Date-partitioned Parquet; only the partitions present in ``df`` are replaced."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(partition_col).option("compression", "zstd").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(partition_col).option("compression", "zstd").parquet(path)
 
 
 def append_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
@@ -111,7 +106,8 @@ def publish_if_changed(df: DataFrame, table_name: str, serving_dir: str, floor_s
     state = spark.read.schema(PUBLISH_STATE_SCHEMA).parquet(prev).collect()[0] if prev else None
     fp = content_fingerprint(df).collect()[0]
     count, hsum = int(fp["row_count"]), fp["hash_sum"]
-    changed = state is None or state["row_count"] != count or state["hash_sum"] != hsum
+    before = (state["row_count"], state["hash_sum"]) if state else (0, "0")
+    changed = before != (count, hsum)
     now_s = spark.range(1).select(F.unix_micros(now).alias("t")).collect()[0]["t"] / 1e6
     due = state is None or now_s - state["published_at"] >= floor_seconds
     published = changed and due

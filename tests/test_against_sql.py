@@ -6,7 +6,7 @@ import pytest
 
 from aerolith.plans import checks_sql as q
 from aerolith.plans import jobs
-from tests.conftest import assert_same_rows
+from tests.fixtures import assert_same_rows
 
 CASES = [
     ("silver_flights", q.SILVER_FLIGHTS_SQL),

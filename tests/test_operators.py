@@ -36,24 +36,22 @@ def flights(spark, rows):
 
 
 def test_clean_flights_dedup_and_validity(spark):
+    known = {"departure_icao": "QAAA", "arrival_icao": "QBBB"}
     raw = flights(
         spark,
         [
-            {"flight_id": "LH100", "departure_icao": "EDDF"},
-            {"flight_id": "LH101", "arrival_icao": "EGLL"},
-            {"flight_id": "LH100", "departure_icao": "EDDF", "arrival_icao": "EGLL", "collected_at": "2026-03-01T09:00:00Z"},
-            {"flight_id": "", "departure_icao": "EDDF"},
-            {"flight_id": "X1"},
-            {"flight_id": "X2", "departure_icao": "EDDF", "arrival_icao": "EDDF"},
+            {"flight_id": "early-complete", **known, "collected_at": "2026-04-02T05:00:00Z"},
+            {"flight_id": "early-complete", "arrival_icao": "QBBB", "collected_at": "2026-04-02T08:00:00Z"},
+            {"flight_id": "one-end", "departure_icao": "QCCC"},
+            {"flight_id": None, **known},
+            {"flight_id": "no-ends"},
+            {"flight_id": "round-trip", "departure_icao": "QAAA", "arrival_icao": "QAAA"},
         ],
     )
     valid, rejected = silver.clean_flights(raw)
-    got = {r.flight_id: r for r in valid.collect()}
-    assert set(got) == {"LH100", "LH101"}
-    # the complete row wins even though it was collected earlier
-    assert got["LH100"].arrival_icao == "EGLL"
-    assert rejected.count() == 3
-    assert valid.count() + rejected.count() + 1 == raw.count()  # one LH100 duplicate dropped
+    got = {r.flight_id: (r.departure_icao, r.arrival_icao) for r in valid.collect()}
+    assert got == {"early-complete": ("QAAA", "QBBB"), "one-end": ("QCCC", None)}
+    assert {r.flight_id for r in rejected.collect()} == {None, "no-ends", "round-trip"}
 
 
 def test_times_and_status(spark):
@@ -68,43 +66,37 @@ def test_times_and_status(spark):
     assert [r.s for r in rows[:3]] == ["en-route", "en-route", "landed"]
 
 
-def lookups(spark):
+def test_classes_follow_their_order(spark):
     types = spark.createDataFrame(
-        [("EC45", "helicopter", 2, "turboprop", None), ("A320", "landplane", 2, "jet", None), ("C172", "landplane", 1, "piston", None),
-         ("G650", "landplane", 2, "jet", "business"), ("B77F", "landplane", 2, "jet", "cargo")],
+        [("HELI", "helicopter", 1, "turboprop", None), ("TWIN", "landplane", 2, "jet", None), ("ONE", "landplane", 1, "piston", None),
+         ("BIZ", "landplane", 2, "jet", "business"), ("BOX", "landplane", 4, "jet", "cargo"), ("GYRO", "gyrocopter", 1, "piston", None), ("WAR", "landplane", 2, "jet", "military")],
         "type_icao string, airframe string, engines int, engine_type string, type_category string",
     )
-    ops = spark.createDataFrame(
-        [("DLH", "Lufthansa", "Germany", "passenger"), ("GTI", "Atlas Air", "United States", "cargo"), ("RCH", "Reach", "US", "military")],
+    operators = spark.createDataFrame(
+        [("QPX", "Made-up Lines", "X", "passenger"), ("QCX", "Made-up Cargo", "X", "cargo"), ("QMX", "Made-up Navy", "X", "military")],
         "icao string, name string, country string, category string",
     )
-    return types, ops
-
-
-def test_classification_priority(spark):
-    types, ops = lookups(spark)
     cases = [
-        ("3C0001", "CHX1", "EC45", None, "helicopter"),
-        ("3C0002", "GTI88", "B744", None, "cargo"),
-        ("3C0003", "XYZ1", "B763F", None, "cargo"),
-        ("3C0004", "RCH451", "C130", None, "military"),
-        ("AE1234", "ABC1", "A320", None, "military"),
-        ("43C123", "ABC2", "A320", None, "military"),
-        ("3C0005", "DLH400", "A320", None, "passenger"),
-        ("3C0006", "N123AB", "C172", None, "private"),
-        ("3C0007", "DLH1", "C172", None, "private"),
-        ("3C0008", "ZZZ1", "G650", None, "business"),
-        ("3C0009", "ZZZ2", None, "B6", "drone"),
-        ("3C000A", "ZZZ3", None, "B2", "balloon"),
-        ("3C000B", "ZZZ4", None, "C1", "ground"),
+        # address, callsign, type, emitter category, class
+        ("AE0001", "QCX1", "HELI", "C4", "ground"), ("af0002", "QCX2", "HELI", "A7", "military"), ("43C003", None, None, None, "military"),
+        ("100004", "QMX4", "BOX", "A5", "military"), ("100005", "QPX5", "WAR", "A3", "military"), ("100006", "QCX6", "HELI", "A7", "cargo"),
+        ("100007", None, "BOX", None, "cargo"), ("100008", "QPX8", " heli ", None, "helicopter"), ("100009", None, None, "B1", "glider"),
+        ("10000A", None, "BIZ", "B6", "drone"), ("10000B", None, None, "b2", "balloon"), ("10000C", "QPX1", "GYRO", "A1", "ultralight"),
+        ("10000D", "QPX2", "BIZ", "A3", "business"), ("10000E", "QPX3", "ONE", "A3", "private"), ("10000F", None, "TWIN", "A1", "passenger"),
+        ("100010", "QPX4", None, None, "passenger"), ("100011", "QPXAB", None, "A2", "private"), ("100012", "QPXAB", None, None, "other"), (None, None, None, None, "other"),
     ]
-    df = spark.createDataFrame(cases, "icao24 string, callsign string, aircraft_type string, category string, expect string")
-    out = classify_aircraft(df, types, ops).collect()
+    rows = spark.createDataFrame(cases, "icao24 string, callsign string, aircraft_type string, category string, expect string")
+    out = classify_aircraft(rows, types, operators).collect()
+    assert len(out) == len(cases)
     for r in out:
-        assert r.aircraft_class == r.expect, (r.icao24, r.aircraft_class, r.expect)
-        assert r.is_cargo == (r.expect == "cargo") and r.is_military == (r.expect == "military")
-    no_op = [r for r in out if r.callsign == "N123AB"][0]
-    assert no_op.operator_name is None
+        assert (r.aircraft_class, r.is_cargo, r.is_military) == (r.expect, r.expect == "cargo", r.expect == "military"), r
+    assert {r.operator_name for r in out if r.callsign == "QPXAB"} == {None}  # a registration names no operator
+
+
+def test_unknown_type_is_estimated(spark):
+    rows = spark.createDataFrame([(None, 30000.0, 400.0, 0.0, False), ("GND", 0.0, 5.0, 0.0, True)], "aircraft_type string, altitude double, velocity double, vertical_rate double, on_ground boolean")
+    out = {r.aircraft_type: r for r in position_emissions(rows, fuel(spark)).collect()}
+    assert out[None].co2_estimated is True and out["GND"].co2_estimated is False
 
 
 def fuel(spark):
