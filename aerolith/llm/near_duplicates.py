@@ -35,6 +35,7 @@ SPACING = 1.001
 RATE = 20.0
 LEVELS = (1 << 16) - 2
 MARGIN = 0.12
+MARK_WORDS = 16
 
 
 def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -161,6 +162,8 @@ def pairs_across(shared: DataFrame, sets: DataFrame, roots: DataFrame, percent:
     in one common order, rarest first, the first shingle that two linked sets share leaves
     enough shingles behind it in both. Shingles too far back in their set are left out, so
     copies that strayed too far from a common original meet only through what is rare.
+    Every mark that one set has and the other lacks is a shingle that they do not share;
+    pairs with too many of them are left out before they become rows.
     """
     enough = lambda left, total: left * (100 + percent) >= total * percent
     lead = roots.select(F.col("node").alias("lead"), F.col("root").alias("lead_root"))
@@ -172,10 +175,13 @@ def pairs_across(shared: DataFrame, sets: DataFrame, roots: DataFrame, percent:
     common = each.join(each.groupBy("s").agg(F.count(F.lit(1)).alias("sets")), "s")
     ranked = common.groupBy("node", "root", "n").agg(F.array_sort(F.collect_list(F.struct("sets", "s"))).alias("order"))
     front = ranked.select("node", "root", "n", F.posexplode("order").alias("at", "e")).select("node", "root", "n", (F.col("n") - F.col("at")).alias("left"), F.col("e.s").alias("s"), F.col("e.sets").alias("sets"))
-    front = stored(front.filter((F.col("sets") > 1) & (100 * F.col("left") >= percent * F.col("n"))).drop("sets"), "rare-shingles")
+    front = front.filter((F.col("sets") > 1) & (100 * F.col("left") >= percent * F.col("n"))).drop("sets")
+    front = stored(front.join(sets.select("node", "marks"), "node"), "rare-shingles")
     sizes = front.groupBy("s", "root").agg(F.count(F.lit(1)).alias("size")).groupBy("s").agg(F.max_by("root", F.struct("size", "root")).alias("main"))
     x, y = front.join(sizes, "s").filter("root <> main").alias("x"), front.alias("y")
     possible = enough(F.least("x.left", "y.left"), F.col("x.n") + F.col("y.n"))
+    lacking = lambda a, b: sum((F.bit_count(F.col(f"{a}.marks")[k].bitwiseAND(F.bitwise_not(F.col(f"{b}.marks")[k]))) for k in range(MARK_WORDS)), F.lit(0))
+    possible &= enough(F.least(F.col("x.n") - lacking("x", "y"), F.col("y.n") - lacking("y", "x")), F.col("x.n") + F.col("y.n"))
     met = x.join(y, (F.col("x.s") == F.col("y.s")) & (F.col("x.root") != F.col("y.root")) & possible)
     return met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
@@ -224,15 +230,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
 
 def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
-    """node and shingles of the rows whose text has the node's shingle set."""
+    """node, shingles and marks (a bitmap with a bit set for each shingle's hash) of the rows' texts."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tx.slices(batches, "text"):
             offsets, values = shingles(batch.column("text"), size)
             sets = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("node"), sets], ["node", "shingles"])
+            marks = np.zeros((batch.num_rows, MARK_WORDS), np.uint64)
+            bit = values % np.uint64(64 * MARK_WORDS)
+            np.bitwise_or.at(marks, (tx.rows_of(offsets), (bit // np.uint64(64)).astype(np.int64)), np.uint64(1) << (bit % np.uint64(64)))
+            yield pa.RecordBatch.from_arrays([batch.column("node"), sets, pa.array(list(marks.view(np.int64)))], ["node", "shingles", "marks"])
 
-    return docs.select("node", "text").mapInArrow(gather, "node long, shingles array<long>")
+    return docs.select("node", "text").mapInArrow(gather, "node long, shingles array<long>, marks array<long>")
 
 
 def keep_first(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
