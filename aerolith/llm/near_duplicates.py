@@ -7,12 +7,12 @@ equal registers are about as likely as the sets are similar.
 
 1. Documents with the same shingle set become one node.
 2. Bands of registers deal the nodes into buckets. In each bucket every node is paired
-   with the smallest. The likelihood of how often one register exceeds, equals or falls
+   with the one that meets most others. The likelihood of how often one register exceeds, equals or falls
    below the other gives the similarity; pairs that cannot reach the threshold go.
 3. The rest are confirmed on the full shingle sets, and the links make components.
-4. Nodes that a bucket still holds apart are paired across components if they share one of
-   their rarest shingles, and confirmed as well. So no link within a bucket is lost, while
-   a large group of copies is never compared with itself.
+4. Nodes that a bucket still holds apart are compared across components by bitmaps of
+   their shingles; pairs that may be linked are confirmed as well. So no link within a
+   bucket is lost, while a large group of copies is never compared with itself.
 """
 
 from __future__ import annotations
@@ -36,6 +36,7 @@ RATE = 20.0
 LEVELS = (1 << 16) - 2
 MARGIN = 0.12
 MARK_WORDS = 16
+SHARE = 1000
 
 
 def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -155,34 +156,44 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return shared.filter(100 * F.col("n") >= percent * (F.col("total") - F.col("n"))).select("a", "b")
 
 
+def dealt_with_hub(nodes: DataFrame) -> DataFrame:
+    """bucket, node, size and hub of every bucket that holds several nodes.
+
+    The hub is the node that meets most others over all its buckets. In a group of edited
+    copies that is their common original, so one comparison a node links most of the group.
+    """
+    dealt = buckets(nodes)
+    sizes = stored(dealt.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1"), "bucket-sizes")
+    shared = stored(dealt.join(sizes, "bucket"), "shared-buckets")
+    met = shared.join(shared.groupBy("node").agg(F.sum("size").alias("met")), "node")
+    hubs = met.groupBy("bucket").agg(F.max_by("node", F.struct("met", "node")).alias("hub"))
+    return stored(shared.join(stored(hubs, "hubs"), "bucket"), "buckets")
+
+
 def pairs_across(shared: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of nodes in different components that may still be linked.
-
-    Only nodes of buckets that hold several components count. With the shingles of each set
-    in one common order, rarest first, the first shingle that two linked sets share leaves
-    enough shingles behind it in both. Shingles too far back in their set are left out, so
-    copies that strayed too far from a common original meet only through what is rare.
-    Every mark that one set has and the other lacks is a shingle that they do not share;
-    pairs with too many of them are left out before they become rows.
+    """Pairs (a, b) of nodes that share a bucket, lie in different components and may still be linked.
+
+    Nodes of a bucket's largest component are compared with the others only, never with each
+    other, and pairs with the hub have been judged before. Every mark that one set has and the
+    other lacks is a shingle that they do not share; pairs with too many of them never become
+    rows. A large bucket is compared in shares, so that no task has more than ``SHARE`` nodes
+    to hold against it.
     """
-    enough = lambda left, total: left * (100 + percent) >= total * percent
-    lead = roots.select(F.col("node").alias("lead"), F.col("root").alias("lead_root"))
-    known = shared.join(roots, "node", "left").join(lead, "lead", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"), F.coalesce("lead_root", "lead").alias("lead_root"))
+    known = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     known = stored(known, "bucket-components")
-    loose = known.join(known.filter("root <> lead_root").select("bucket").distinct(), "bucket", "left_semi").select("node", "root").distinct()
-
-    each = stored(sets.join(loose, "node"), "loose-sets").select("node", "root", F.size("shingles").alias("n"), F.explode("shingles").alias("s"))
-    common = each.join(each.groupBy("s").agg(F.count(F.lit(1)).alias("sets")), "s")
-    ranked = common.groupBy("node", "root", "n").agg(F.array_sort(F.collect_list(F.struct("sets", "s"))).alias("order"))
-    front = ranked.select("node", "root", "n", F.posexplode("order").alias("at", "e")).select("node", "root", "n", (F.col("n") - F.col("at")).alias("left"), F.col("e.s").alias("s"), F.col("e.sets").alias("sets"))
-    front = front.filter((F.col("sets") > 1) & (100 * F.col("left") >= percent * F.col("n"))).drop("sets")
-    front = stored(front.join(sets.select("node", "marks"), "node"), "rare-shingles")
-    sizes = front.groupBy("s", "root").agg(F.count(F.lit(1)).alias("size")).groupBy("s").agg(F.max_by("root", F.struct("size", "root")).alias("main"))
-    x, y = front.join(sizes, "s").filter("root <> main").alias("x"), front.alias("y")
-    possible = enough(F.least("x.left", "y.left"), F.col("x.n") + F.col("y.n"))
+    parts = known.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("nodes"))
+    mixed = parts.groupBy("bucket").agg(F.max_by("root", F.struct("nodes", "root")).alias("main"), F.count(F.lit(1)).alias("roots"))
+    apart = known.filter("node <> hub").join(stored(mixed.filter("roots > 1").drop("roots"), "mixed-buckets"), "bucket")
+    apart = apart.join(sets.select("node", "marks", F.size("shingles").alias("n")), "node")
+    apart = stored(apart.withColumn("shares", F.ceil(F.col("size") / SHARE).cast("int")), "apart")
+
+    x = apart.filter("root <> main").withColumn("share", F.pmod(F.xxhash64("node"), "shares").cast("int")).alias("x")
+    y = apart.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))).alias("y")
     lacking = lambda a, b: sum((F.bit_count(F.col(f"{a}.marks")[k].bitwiseAND(F.bitwise_not(F.col(f"{b}.marks")[k]))) for k in range(MARK_WORDS)), F.lit(0))
-    possible &= enough(F.least(F.col("x.n") - lacking("x", "y"), F.col("y.n") - lacking("y", "x")), F.col("x.n") + F.col("y.n"))
-    met = x.join(y, (F.col("x.s") == F.col("y.s")) & (F.col("x.root") != F.col("y.root")) & possible)
+    most = F.least(F.col("x.n") - lacking("x", "y"), F.col("y.n") - lacking("y", "x"))
+    once = (F.col("y.root") == F.col("y.main")) | (F.col("x.node") < F.col("y.node"))
+    possible = once & (F.col("x.root") != F.col("y.root")) & (most * (100 + percent) >= (F.col("x.n") + F.col("y.n")) * percent)
+    met = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.share") == F.col("y.share")) & possible)
     return met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
@@ -199,12 +210,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     nodes = sketched.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("n"), F.first("registers").alias("registers"))
     nodes = stored(nodes, "nodes")
 
-    dealt = buckets(nodes)
-    shared = dealt.groupBy("bucket").agg(F.min("node").alias("lead"), F.count(F.lit(1)).alias("size")).filter("size > 1").drop("size")
-    shared = stored(dealt.join(stored(shared, "leads"), "bucket"), "buckets")
-
+    shared = dealt_with_hub(nodes)
     of = lambda side: nodes.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("registers").alias(f"of_{side}"))
-    pairs = shared.filter("node <> lead").select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct()
+    pairs = shared.filter("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
 
     @F.pandas_udf("double")
     def likely(of_a: pd.Series, of_b: pd.Series, n_a: pd.Series, n_b: pd.Series) -> pd.Series:
