@@ -1,17 +1,21 @@
 """Main text of web pages by the distribution of text over lines.
 
 Markup is stripped so that each block of text becomes a line. Menus, page headers and
-footers, side columns, forms and other furniture leave blank lines instead. The text
-lengths are summed over a sliding window of lines: where the sum surges a stretch of text
-begins, where it dives to nothing the stretch ends. The stretch with most text outside
-links is the article, and all text between its two ends is kept.
+footers, side columns, forms and other furniture leave blank lines instead. If the page
+marks its article, all lines of it are kept. Otherwise the text lengths are summed over a
+sliding window of lines: where the sum surges a stretch of text begins, where it dives to
+nothing the stretch ends. The stretch with most text outside links is the article. Lists
+of links and furniture may interrupt it, so the other stretches in its container belong to
+it too, and all text between its two ends is kept.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +35,8 @@ INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark", "nobr", "q",
     "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
+CONTAINERS = {"div", "td"}
+CLASS = re.compile(r"(?<![\w-])class\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 ROOTS = {"html", "body", "article", "main"}
 ENDED_BY_NEXT = {"p", "li", "dt", "dd", "tr", "td", "th"}
 # Names of classes, ids and roles that mark what is not the article.
@@ -42,6 +48,15 @@ NAMES = {
 }
 
 
+class Line(NamedTuple):
+    """A block's text, its length outside links, whether an article or main element holds it, and its container."""
+
+    text: str
+    free: int
+    inside: bool
+    place: int
+
+
 def is_furniture(tag: str, attributes: str) -> bool:
     if tag in FURNITURE:
         return True
@@ -56,9 +71,14 @@ def is_furniture(tag: str, attributes: str) -> bool:
     return False
 
 
-def lines(html: str) -> list[tuple[str, int, bool]]:
-    """Each block's text, its length outside links, and whether it lies in an article or main element."""
-    out: list[tuple[str, int, bool]] = []
+def lines(html: str) -> tuple[list[Line], list[int]]:
+    """The page's lines, and for each container the one around it.
+
+    Container 0 is the page. Neighbours of the same class are one container, as texts are
+    often cut into such parts.
+    """
+    out: list[Line] = []
+    around, places, opened, unclosed = [0], {}, [("", 0)], Counter()
     parts: list[str] = []
     free = links = inside = at = 0
     lower = html.lower()
@@ -67,9 +87,9 @@ def lines(html: str) -> list[tuple[str, int, bool]]:
         nonlocal parts, free
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            out.append((text, min(free, len(text)), inside > 0))
+            out.append(Line(text, min(free, len(text)), inside > 0, opened[-1][1]))
         parts, free = [], 0
-        out.extend([("", 0, inside > 0)] * blank)
+        out.extend([Line("", 0, inside > 0, opened[-1][1])] * blank)
 
     while m := TOKEN.match(html, at):
         at, tag = m.end(), (m[2] or "").lower()
@@ -83,6 +103,11 @@ def lines(html: str) -> list[tuple[str, int, bool]]:
             if tag not in INLINE:
                 close()
             inside -= tag in ("article", "main") and inside > 0
+            while unclosed[tag]:
+                last = opened.pop()[0]
+                unclosed[last] -= 1
+                if last == tag:
+                    break
             continue
         if tag in RAW:
             end = lower.find(f"</{tag}", at)
@@ -98,8 +123,15 @@ def lines(html: str) -> list[tuple[str, int, bool]]:
             links = 0
             close()
             inside += tag in ("article", "main")
+            if tag in CONTAINERS:
+                name = CLASS.search(m[3])
+                place = places.setdefault((opened[-1][1], tag, name and name[1].strip("\"'")), len(around))
+                if place == len(around):
+                    around.append(opened[-1][1])
+                opened.append((tag, place))
+                unclosed[tag] += 1
     close()
-    return out
+    return out, around
 
 
 def after(html: str, lower: str, tag: str, at: int) -> int:
@@ -116,22 +148,49 @@ def after(html: str, lower: str, tag: str, at: int) -> int:
     return min(opened, default=len(html))
 
 
-def main_text(html: str | None) -> str:
-    """The article's blocks in page order, joined by line feeds; empty if the page has none."""
-    found = lines(html or "")
-    if any(inside and text for text, _, inside in found):
-        found = [x if x[2] else ("", 0, False) for x in found]
-    length = [free for _, free, _ in found]
-    best, most, start = (0, 0), 0, None
+def stretches(found: list[Line]) -> list[tuple[int, int]]:
+    """Start and end of each run of lines without a window that has no text outside links."""
+    out, start = [], None
     for i in range(len(found) + 1):
-        window = sum(length[i : i + WINDOW_LINES])
+        window = any(x.free for x in found[i : i + WINDOW_LINES])
         if window and start is None:
             start = i
         elif not window and start is not None:
-            if (size := sum(length[start:i])) > most:
-                best, most = (start, i), size
+            out.append((start, i))
             start = None
-    return "\n".join(text for text, _, _ in found[slice(*best)] if text)
+    return out
+
+
+def within(article: list[Line], found: list[Line], around: list[int]) -> list[bool]:
+    """For each container whether it belongs to the article.
+
+    These are the containers of the article's own text, those around them that hold text of
+    their own, and all that lie in one of these. The page itself only counts for text that
+    lies directly in it.
+    """
+    direct = {x.place for x in found if x.free}
+    holds, ours = [False] * len(around), [False] * len(around)
+    for x in article:
+        holds[x.place] |= x.free > 0
+    for k in range(len(around) - 1, 0, -1):
+        ours[k] = holds[k] and k in direct
+        holds[around[k]] |= holds[k] and around[k] > 0
+    ours[0] = holds[0]
+    for k in range(1, len(around)):
+        ours[k] |= around[k] > 0 and ours[around[k]]
+    return ours
+
+
+def main_text(html: str | None) -> str:
+    """The article's blocks in page order, with an empty line between them; empty if the page has none."""
+    found, around = lines(html or "")
+    article = [x for x in found if x.inside and x.text]
+    if not article and (runs := stretches(found)):
+        start, end = max(runs, key=lambda run: sum(x.free for x in found[slice(*run)]))
+        ours = within(found[start:end], found, around)
+        parts = [run for run in runs if run == (start, end) or any(x.free and ours[x.place] for x in found[slice(*run)])]
+        article = [x for x in found[parts[0][0] : parts[-1][1]] if x.text]
+    return "\n\n".join(x.text for x in article)
 
 
 def extract(pages: DataFrame) -> DataFrame:

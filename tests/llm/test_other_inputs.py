@@ -44,7 +44,31 @@ BODY = "<h1>Fish &amp; chips</h1><p>Long   text\n with&nbsp;<b>bold</b> words.<d
 
 @pytest.mark.parametrize("wrap", ["<article>%s</article>", "<main>%s</main>", "<div class='content'>%s</div>", "%s"])
 def test_article_without_furniture(wrap):
-    assert pages.main_text(PAGE % (wrap % BODY)) == "Fish & chips\nLong text with bold words.\nOk. Next link."
+    assert pages.main_text(PAGE % (wrap % BODY)) == "Fish & chips\n\nLong text with bold words.\n\nOk. Next link."
+
+
+LINKS = "<ul>%s</ul>" % "".join(f"<li><a href={k}>Link {k}</a></li>" for k in range(4))
+LINKED = [f"Link {k}" for k in range(4)]
+
+
+@pytest.mark.parametrize("wrap", ["<article>%s</article>", "<main>%s</main>"])
+def test_marked_article_keeps_all_blocks(wrap):
+    page = PAGE % (wrap % f"<p>One two three.</p>{LINKS}<p>Four.</p><aside>More</aside><p>Five.</p>{LINKS}")
+    assert pages.main_text(page).split("\n\n") == ["One two three.", *LINKED, "Four.", "Five.", *LINKED]
+
+
+@pytest.mark.parametrize("wrap", ["<div class='content'>%s</div>", "<div><div class=tagline>A site</div><nav>Menu</nav><div class=text>%s</div></div>", "%s"])
+@pytest.mark.parametrize("part", ["<p>%s</p>", "<div class=part><p>%s</p></div>", "<section><p>%s</p></section>"])
+def test_interrupted_article_is_whole(wrap, part):
+    a, b, c = (part % x for x in ("One two three.", "Four.", "Five."))
+    page = PAGE % (wrap % f"{a}{LINKS}{b}<aside>More</aside>{c}")
+    assert pages.main_text(page).split("\n\n") == ["One two three.", *LINKED, "Four.", "Five."]
+
+
+def test_text_in_other_containers_is_left_out():
+    page = "<div class=top><p>Welcome.</p></div>%s<div class=text><p>One two three.</p><nav>Menu</nav><p>Four.</p></div><nav>Menu</nav><div class=end>Bye.</div>"
+    assert pages.main_text(page % LINKS).split("\n\n")[-2:] == ["One two three.", "Four."]
+    assert "Welcome" not in pages.main_text(page % LINKS) and "Bye" not in pages.main_text(page % LINKS)
 
 
 def test_pages_without_text(spark):
