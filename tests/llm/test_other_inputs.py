@@ -98,3 +98,21 @@ def test_tool_calls(spark):
     assert got["e"].problems == ["arguments are no JSON object"] and got["f"].problems == ["unknown tool"] and got["lost"].problems == ["result without a call"]
     assert json.loads(next(r.json for r in out if r.turn == 0)) == {"content": 'say "hi"', "role": "user"}
     assert tool_calls.format_messages(spark.createDataFrame([], kind), tools).count() == 0
+
+
+def test_every_call_and_result_is_written(spark):
+    # An invented conversation that uses an identifier in three turns, has a result too many and calls without an identifier.
+    kind = "conv_id long, turn long, role string, text string, tool_calls array<struct<id string, name string, arguments string>>, tool_call_id string"
+    use = '{"a":{"$ref":"a"}}'
+    rows = [(1, t, "assistant", None, [("a", "add", f'{{"a":{t}}}'), ("b", "add", use)], None) for t in (1, 3, 5)]
+    rows += [(1, t + 1, "tool", f"{i}{t}", None, i) for t in (1, 3, 5) for i in "ab"] + [(1, 8, "tool", "a8", None, "a")]
+    rows += [(1, 9, "assistant", None, [(None, "add", '{"a":9}'), (None, "add", use)], None)]
+    tools = spark.createDataFrame([("add", "a", "integer", True)], "tool string, parameter string, type string, required boolean")
+    out = tool_calls.format_messages(spark.createDataFrame(rows, kind), tools).filter("step <> 0").collect()
+    got = sorted((r.turn, r.step, r.call_id or "", str(json.loads(r.json).get("arguments", {}).get("a")), json.loads(r.json).get("result")) for r in out)
+    ref = "{'$ref': 'a'}"
+    want = [x for t in (1, 3, 5) for x in ((t, 1, "a", str(t), f"a{t}"), (t, 2, "b", ref, f"b{t}"))]
+    assert got == [*want, (8, 1, "a", "None", "a8"), (9, 1, "", "9", None), (9, 2, "", ref, None)]
+    problems = {(r.turn, r.call_id): r.problems for r in out}
+    assert problems[3, "b"] == ["repeated identifier"] and problems[9, None] == ["no identifier", "no result"]
+    assert problems[8, "a"] == ["result without a call", "repeated identifier", "repeated result"]
