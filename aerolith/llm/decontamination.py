@@ -5,7 +5,8 @@ punctuation. Runs of a few words that both share are the seeds, found by their
 Karp-Rabin hashes. From the seeds, the longest common run of words not yet marked is
 marked in both texts, again and again, until none of the least length is left. The
 share of an item's words under such tiles is its coverage, whatever the order in which
-a document holds its passages.
+a document holds its passages. Items of a few words only count if a document holds all of
+them in one run, as their parts occur by chance.
 
 The benchmark is handled in blocks of bounded size: each goes out with the tasks and every
 document is compared with it where it lies, so documents are never shuffled.
@@ -54,6 +55,15 @@ def run_hashes(ids: np.ndarray, length: int) -> np.ndarray:
     return value
 
 
+def shared_runs(ids: np.ndarray, offsets: np.ndarray, length: int, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Position, row and hash of each run of ``length`` ids that lies in one row and has a known hash."""
+    values = run_hashes(ids, length)
+    at = np.flatnonzero(np.isin(values, known))
+    row = np.searchsorted(offsets, at, side="right") - 1
+    inside = at + length <= offsets[row + 1]
+    return at[inside], row[inside], values[at[inside]]
+
+
 def tile(item: np.ndarray, doc: np.ndarray, pairs: list[tuple[int, int]], least: int = LEAST_TILE) -> list[Tile]:
     """Greedy tiles (item start, document start, length) grown from pairs of positions where ``least`` words agree.
 
@@ -89,16 +99,20 @@ class Benchmark:
     vocabulary: dict[str, int] = field(default_factory=dict)
     items: list[tuple[int, np.ndarray]] = field(default_factory=list)
     seeds: dict[int, list[tuple[int, int]]] = field(default_factory=lambda: defaultdict(list))
+    short: dict[int, dict[int, list[int]]] = field(default_factory=dict)
     least: int = LEAST_TILE
     coverage: float = LEAST_COVERAGE
 
     def add(self, item_id: int, text: str | None, least_words: int = LEAST_ITEM_WORDS) -> None:
         known = self.vocabulary
         ids = np.array([known.setdefault(w, len(known) + 1) for w in map(plain, (text or "").split()) if w], np.int64)
-        if len(ids) < max(least_words, self.least):
+        if not len(ids):
             return
-        for at, h in enumerate(run_hashes(ids, self.least).tolist()):
-            self.seeds[h].append((len(self.items), at))
+        if len(ids) < max(least_words, self.least):
+            self.short.setdefault(len(ids), {}).setdefault(int(run_hashes(ids, len(ids))[0]), []).append(len(self.items))
+        else:
+            for at, h in enumerate(run_hashes(ids, self.least).tolist()):
+                self.seeds[h].append((len(self.items), at))
         self.items.append((item_id, ids))
 
     def matches(self, texts: pa.Array) -> list[list[tuple[int, float, list[Tile]]]]:
@@ -111,11 +125,12 @@ class Benchmark:
         offsets = np.concatenate([[0], np.cumsum(real)])[offsets]
         ids = ids[real]
         out: list[list] = [[] for _ in range(len(texts))]
-        at = np.flatnonzero(np.isin(run_hashes(ids, self.least), self.hashes))
-        row = np.searchsorted(offsets, at, side="right") - 1
-        inside = at + self.least <= offsets[row + 1]
-        at, row = at[inside], row[inside]
-        values = run_hashes(ids, self.least)[at]
+        for length, items in self.short.items():
+            at, row, values = shared_runs(ids, offsets, length, np.fromiter(items, np.uint64, len(items)))
+            _, first = np.unique(np.stack([row.astype(np.uint64), values]), axis=1, return_index=True)
+            for r, d, h in zip(row[first].tolist(), (at - offsets[row])[first].tolist(), values[first].tolist()):
+                out[r] += [(self.items[item][0], 1.0, [(0, d, length)]) for item in items[h]]
+        at, row, values = shared_runs(ids, offsets, self.least, self.hashes)
         for r in np.unique(row):
             mine = slice(*np.searchsorted(row, [r, r + 1]))
             doc, pairs = ids[offsets[r] : offsets[r + 1]], defaultdict(list)
@@ -164,8 +179,8 @@ def find_leaks(
     """One row for each document and benchmark item it covers to ``coverage`` or more.
 
     Columns: doc_id, item_id, coverage and tiles (item_start, doc_start, length, in words
-    that are not mere punctuation). Items of fewer than ``least_words`` words occur by
-    chance and are never reported; null and empty texts match nothing. Rows that repeat in
+    that are not mere punctuation). Items of fewer than ``least_words`` words are reported
+    where all their words occur in one run; null and empty texts match nothing. Rows that repeat in
     ``docs`` are each reported. ``item_id`` and ``doc_id`` are whole numbers, or null.
     """
     schema = "doc_id long, item_id long, coverage double, tiles array<struct<item_start:int, doc_start:int, length:int>>"

@@ -166,6 +166,15 @@ def test_leaks_in_any_order(spark, nothing):
     assert decontamination.drop_leaks(nothing, bench).count() == 0
 
 
+def test_short_items_leak_as_one_run(spark):
+    texts = ["Well, who wrote the old Song? Nobody. Who wrote the old song", "who wrote the very old song", "who wrote the", "old song", "Stop!", None]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").coalesce(1)
+    bench = spark.createDataFrame([(1, "Who wrote the old song?"), (2, "stop"), (3, "..."), (4, "the old")], "item_id long, text string")
+    found = sorted((r.doc_id, r.item_id, r.coverage, [tuple(t) for t in r.tiles]) for r in decontamination.find_leaks(docs, bench).collect())
+    assert found == [(0, 1, 1.0, [(0, 1, 5)]), (0, 4, 1.0, [(0, 3, 2)]), (4, 2, 1.0, [(0, 0, 1)])]
+    assert sorted(r.doc_id for r in decontamination.drop_leaks(docs, bench).collect()) == [1, 2, 3, 5]
+
+
 def test_quality_on_held_out_documents(spark, nothing):
     good = [(i, " ".join(f"word{k % 17} and" for k in range(i % 90 + 5)) + ".") for i in range(200)]
     poor = [(i, " ".join(f"WORD{k % 7}!! ###" for k in range(i % 90 + 5))) for i in range(200, 300)]
