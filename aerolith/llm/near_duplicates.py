@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolith.llm import text as tx
@@ -113,7 +113,7 @@ def similarity(above: np.ndarray, below: np.ndarray, n_a: np.ndarray, n_b: np.nd
 
 
 def sketches(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id, n_shingles, node (a hash of the whole set, null without words) and registers of every row."""
+    """row (as given), n_shingles, node (a hash of the whole set, null without words) and registers of every row."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tx.slices(batches, "text", tx.SLICE_BYTES // 2):
@@ -123,11 +123,11 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
             node = tx.mix(total[offsets[1:]] - total[offsets[:-1]] + n.astype(np.uint64)).view(np.int64)
             blobs = [x.tobytes() for x in registers(offsets, values)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n.astype(np.int64)), pa.array(node, mask=n == 0), pa.array(blobs, pa.binary(), mask=n == 0)],
-                ["doc_id", "n_shingles", "node", "registers"],
+                [batch.column("row"), pa.array(n.astype(np.int64)), pa.array(node, mask=n == 0), pa.array(blobs, pa.binary(), mask=n == 0)],
+                ["row", "n_shingles", "node", "registers"],
             )
 
-    return docs.mapInArrow(sketch, "doc_id long, n_shingles long, node long, registers binary")
+    return docs.mapInArrow(sketch, "row struct<doc_id:long,text_id:long>, n_shingles long, node long, registers binary")
 
 
 def buckets(nodes: DataFrame) -> DataFrame:
@@ -205,9 +205,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     Rows without words are linked with nothing. Repeated rows share a component; if rows
     repeat a doc_id with other words, each row counts for itself.
     """
-    docs = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    out = with_first(docs, shingle_words, percent)
+    return out.select("row.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), (F.col("row.doc_id") == F.col("first.doc_id")).alias("kept"))
+
+
+def row_id() -> Column:
+    """What tells rows apart: doc_id and a hash of the text, as texts may share a doc_id."""
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("text").cast("string")).alias("text_id"))
+
+
+def with_first(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """row, n_shingles and first (the least row reachable by links) for every row with a doc_id; see ``row_id``."""
+    docs = docs.filter("doc_id is not null").select(row_id().alias("row"), F.col("text").cast("string"))
     sketched = stored(sketches(docs, shingle_words), "sketches")
-    nodes = sketched.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("n"), F.first("registers").alias("registers"))
+    nodes = sketched.filter("node is not null").groupBy("node").agg(F.min("row").alias("first"), F.first("n_shingles").alias("n"), F.first("registers").alias("registers"))
     nodes = stored(nodes, "nodes")
 
     shared = dealt_with_hub(nodes)
@@ -222,19 +233,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     estimated = pairs.join(of("a"), "a").join(of("b"), "b").withColumn("j", likely("of_a", "of_b", "n_a", "n_b"))
     pairs = stored(estimated.filter(F.col("j") >= percent / 100 - MARGIN).select("a", "b"), "pairs")
 
-    candidates = shared.select("node").distinct().join(nodes, "node").select(F.col("first").alias("doc_id"), "node")
-    sets = stored(shingle_sets(docs.join(candidates, "doc_id"), shingle_words).dropDuplicates(["node"]), "shingle-sets")
+    candidates = shared.select("node").distinct().join(nodes, "node").select(F.col("first").alias("row"), "node")
+    sets = stored(shingle_sets(docs.join(candidates, "row"), shingle_words).dropDuplicates(["node"]), "shingle-sets")
     links = stored(confirmed(pairs, sets, percent), "confirmed")
     across = stored(pairs_across(shared, sets, components(links), percent), "pairs")
     links = links.unionByName(confirmed(across, sets, percent))
 
     linked = components(links)
     least = linked.join(nodes.select("node", "first"), "node")
-    least = least.join(stored(least.groupBy("root").agg(F.min("first").alias("component_id")), "groups"), "root").select("node", "component_id")
-    least = nodes.select("node", "first").join(least, "node", "left").select("node", F.coalesce("component_id", "first").alias("component_id"))
-    out = sketched.select("doc_id", "n_shingles", "node").join(stored(least, "members"), "node", "left")
-    out = out.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-    return out.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    least = least.join(stored(least.groupBy("root").agg(F.min("first").alias("least")), "groups"), "root").select("node", "least")
+    least = nodes.select("node", "first").join(least, "node", "left").select("node", F.coalesce("least", "first").alias("first"))
+    out = sketched.select("row", "n_shingles", "node").join(stored(least, "members"), "node", "left")
+    return out.select("row", "n_shingles", F.coalesce("first", "row").alias("first"))
 
 
 def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
@@ -255,11 +265,12 @@ def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
 def keep_first(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` with one document of each group of near-duplicates, with all their columns.
 
-    Of rows that repeat a doc_id one stays; rows without a doc_id all stay.
+    Of rows that repeat a doc_id and its text one stays; other texts under the same doc_id
+    only go if they are near-duplicates. Rows without a doc_id all stay.
     """
-    kept = near_duplicates(docs, shingle_words, percent).filter("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    once = docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi").dropDuplicates(["doc_id"])
-    return once.unionByName(docs.filter("doc_id is null"))
+    kept = with_first(docs, shingle_words, percent).filter("row = first").select(F.col("row").alias("_kept")).distinct()
+    once = docs.filter("doc_id is not null").withColumn("_row", row_id()).join(kept, F.col("_row") == F.col("_kept"), "left_semi")
+    return once.dropDuplicates(["_row"]).drop("_row").unionByName(docs.filter("doc_id is null"))
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -66,6 +66,13 @@ def test_one_of_each_group_stays_with_all_columns(spark, docs, nothing):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_other_texts_under_one_id_stay(spark):
+    a, b, c = (" ".join(f"{x}{k}" for k in range(60)) for x in "abc")
+    rows = [(1, a), (1, b), (1, b), (1, b + " end"), (2, c), (3, a + " end"), (4, b), (2, c + " end")]
+    kept = sorted(tuple(r) for r in near_duplicates.keep_first(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert [(i, text[0]) for i, text in kept] == [(1, "a"), (1, "b"), (2, "c")]
+
+
 def test_registers_merge_and_estimate():
     values = np.random.default_rng(1).integers(0, 2**63, 3000).astype(np.uint64)
     a, b, both = values[:2000], values[500:], values
