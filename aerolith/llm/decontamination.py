@@ -105,7 +105,7 @@ class Benchmark:
 
     def add(self, item_id: int, text: str | None, least_words: int = LEAST_ITEM_WORDS) -> None:
         known = self.vocabulary
-        ids = np.array([known.setdefault(w, len(known) + 1) for w in map(plain, (text or "").split()) if w], np.int64)
+        ids = np.array([known.setdefault(w, len(known) + 1) for w in map(plain, tx.words(pa.array([text], pa.string()))[1].to_pylist()) if w], np.int64)
         if not len(ids):
             return
         if len(ids) < max(least_words, self.least):

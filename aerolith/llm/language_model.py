@@ -169,15 +169,29 @@ def training_pieces(row: dict) -> tuple[np.ndarray, np.ndarray]:
     return np.where(np.arange(PIECE_WORDS) < length[:, None], classes[np.minimum(place, len(classes) - 1)], -1), length
 
 
-def seeded(blocks: DataFrame, mass: np.ndarray) -> Parameters:
+def drawn_pieces(blocks: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """About ``SEED_PIECES`` training pieces out of ``words`` words, drawn from all blocks by hash."""
+    share = min(SEED_PIECES * PIECE_WORDS / max(words, 1), 1.0)
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                pieces, length = training_pieces(row)
+                h = tx.mix(np.arange(len(pieces), dtype=np.uint64) + tx.mix(np.array([row["block"]], np.int64).view(np.uint64)))
+                use = h / 2.0**64 < share
+                yield pa.RecordBatch.from_arrays([pa.array((h[use] >> np.uint64(1)).view(np.int64)), pa.array(list(pieces[use]), pa.list_(pa.int64())), pa.array(length[use])], ["h", "piece", "length"])
+
+    found = blocks.select("block", "ids", "ends", "codes", "words").mapInArrow(draw, "h long, piece array<long>, length long").collect()
+    found = sorted(found)[:SEED_PIECES]
+    return np.array([x.piece for x in found], np.int64).reshape(-1, PIECE_WORDS), np.array([x.length for x in found], np.int64)
+
+
+def seeded(blocks: DataFrame, mass: np.ndarray, words: int) -> Parameters:
     """Starting values that tell the states apart, from a bounded sample of pieces; training then goes over all documents."""
     rng, k = np.random.default_rng(7), STATES
     sticky = np.full((k, k), 0.05 / max(k - 1, 1))
     np.fill_diagonal(sticky, 0.95)
-    row = blocks.orderBy("block").limit(1).collect()
-    pieces, length = training_pieces(row[0].asDict()) if row else (np.empty((0, PIECE_WORDS), np.int64), np.empty(0, np.int64))
-    chosen = np.sort(rng.permutation(len(pieces))[:SEED_PIECES])
-    pieces, length = pieces[chosen], length[chosen]
+    pieces, length = drawn_pieces(blocks, words)
     model = Parameters(np.full(k, 1 / k), sticky, mass[:, None] * rng.uniform(0.5, 1.5, (CLASSES, k)))
     model.emit /= model.emit.sum(axis=0)
     for _ in range(SEED_ROUNDS if len(pieces) else 0):
@@ -186,9 +200,9 @@ def seeded(blocks: DataFrame, mass: np.ndarray) -> Parameters:
     return model
 
 
-def train(blocks: DataFrame, mass: np.ndarray, rounds: int = ROUNDS) -> Parameters:
-    """Baum-Welch over every training document, counts added up by Spark per word class."""
-    model = seeded(blocks, mass)
+def train(blocks: DataFrame, mass: np.ndarray, words: int, rounds: int = ROUNDS) -> Parameters:
+    """Baum-Welch over every training document, ``words`` words in all, counts added up by Spark per word class."""
+    model = seeded(blocks, mass, words)
     for _ in range(rounds):
 
         def count(batches: Iterator[pa.RecordBatch], model: Parameters = model) -> Iterator[pa.RecordBatch]:
@@ -231,7 +245,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     for at, c, n in once.groupBy(word_class).agg(F.sum("c"), F.count(F.lit(1))).collect():
         mass[at] += c + 0.5 * n
         total, kinds = total + c, kinds + n
-    model = train(blocks, mass / mass.sum())
+    model = train(blocks, mass / mass.sum(), total)
     ratio, unit = model.emit / mass[:, None], total + 0.5 * (kinds + 1)
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerolith.llm.storage import lookup, stored
+from aerolith.llm.storage import lookup, stored, unused
 from aerolith.llm.text import WORD_PATTERN
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -56,14 +56,14 @@ def _copies(rate: Column, key: Column, size: Column, seed: Column, most: int) ->
     return F.least(F.floor(rate) + F.when(drawn < rate - F.floor(rate), 1).otherwise(0), F.lit(most)).cast("int")
 
 
-def repeat_counts(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MOST_REPEATS, seeds: int = SEEDS) -> DataFrame:
-    """All rows and columns of ``docs`` with ``mix``: size, source_size, target and copies.
+def repeat_counts(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MOST_REPEATS, seeds: int = SEEDS, column: str = "mix") -> DataFrame:
+    """All rows and columns of ``docs`` with ``column``: size, source_size, target and copies.
 
     Needs doc_id, text and source. Texts without words count nothing and are taken
     as often as the rest of their source; a source without any words is left out.
-    A column named ``mix`` is replaced.
+    An existing column of that name is replaced.
     """
-    docs = docs.drop("mix")
+    docs = docs.drop(column)
     sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
     sized = stored(sized, "mix-sizes")
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
@@ -74,20 +74,21 @@ def repeat_counts(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: i
     drawn = of(sized, targets).groupBy("source").agg(F.first("target").alias("target"), F.array(*draws).alias("taken"))
     off = F.transform("taken", lambda x, k: F.struct(F.abs(x - F.col("target")).alias("off"), k.alias("seed")))
     seed = drawn.select("source", F.array_min(off)["seed"].alias("seed"))
-    plan = of(targets, seed)
-    plan = lookup(plan.select(F.col("source").alias("_mix_source"), F.struct("source_size", "target", "rate", "seed").alias("_mix")), "mix-plan")
+    source, rate, words = (unused(docs, f"mix_{x}") for x in ("source", "rate", "size"))
+    plan = of(targets, seed).select(F.col("source").alias(source), F.struct("source_size", "target", "rate", "seed").alias(rate))
+    plan = lookup(plan, "mix-plan")
 
-    size = word_count(F.col("text"))
-    joined = docs.join(plan, docs["source"].eqNullSafe(plan["_mix_source"])).withColumn("_mix_size", size)
-    copies = _copies(F.col("_mix.rate"), F.col("doc_id"), F.col("_mix_size"), F.col("_mix.seed"), most)
-    mix = F.struct(F.col("_mix_size").alias("size"), "_mix.source_size", "_mix.target", copies.alias("copies"))
-    return joined.withColumn("mix", mix).drop("_mix", "_mix_source", "_mix_size")
+    joined = docs.join(plan, docs["source"].eqNullSafe(plan[source])).withColumn(words, word_count(F.col("text")))
+    copies = _copies(F.col(f"{rate}.rate"), F.col("doc_id"), F.col(words), F.col(f"{rate}.seed"), most)
+    mix = F.struct(F.col(words).alias("size"), f"{rate}.source_size", f"{rate}.target", copies.alias("copies"))
+    return joined.withColumn(column, mix).drop(source, rate, words)
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MOST_REPEATS) -> DataFrame:
     """The mixed documents themselves: each row as often as its source's rate says, columns as before."""
-    counted = repeat_counts(docs, weights, most).filter(F.col("mix.copies") > 0)
-    return counted.withColumn("mix", F.explode(F.array_repeat(F.lit(0), F.col("mix.copies")))).drop("mix")
+    mix = unused(docs, "mix")
+    counted = repeat_counts(docs, weights, most, column=mix).filter(F.col(f"{mix}.copies") > 0)
+    return counted.withColumn(mix, F.explode(F.array_repeat(F.lit(0), F.col(f"{mix}.copies")))).drop(mix)
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

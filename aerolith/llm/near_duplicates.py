@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from aerolith.llm import text as tx
 from aerolith.llm.components import components
-from aerolith.llm.storage import stored
+from aerolith.llm.storage import stored, unused
 
 REGISTERS = 256
 BAND = 6
@@ -268,9 +268,10 @@ def keep_first(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> Da
     Of rows that repeat a doc_id and its text one stays; other texts under the same doc_id
     only go if they are near-duplicates. Rows without a doc_id all stay.
     """
-    kept = with_first(docs, shingle_words, percent).filter("row = first").select(F.col("row").alias("_kept")).distinct()
-    once = docs.filter("doc_id is not null").withColumn("_row", row_id()).join(kept, F.col("_row") == F.col("_kept"), "left_semi")
-    return once.dropDuplicates(["_row"]).drop("_row").unionByName(docs.filter("doc_id is null"))
+    row = unused(docs, "row")
+    kept = with_first(docs, shingle_words, percent).filter("row = first").select(F.col("row").alias(row)).distinct()
+    once = docs.filter("doc_id is not null").withColumn(row, row_id()).join(kept, row, "left_semi")
+    return once.dropDuplicates([row]).drop(row).unionByName(docs.filter("doc_id is null"))
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -25,7 +25,7 @@ from aerolith.llm import text as tx
 
 WINDOW_LINES = 3
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|[^<]+|<", re.S)
-ATTRIBUTE = re.compile(r"(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.I)
+ATTRIBUTE = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
 
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "xmp"}
 BREAKS = {"nav", "header", "footer", "aside", "dialog"}
@@ -36,7 +36,7 @@ INLINE = {
     "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
 CONTAINERS = {"div", "td"}
-CLASS = re.compile(r"(?<![\w-])class\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+ARTICLE = re.compile(r"<(?:article|main)[\s/>]")
 ROOTS = {"html", "body", "article", "main"}
 ENDED_BY_NEXT = {"p", "li", "dt", "dd", "tr", "td", "th"}
 # Names of classes, ids and roles that mark what is not the article.
@@ -46,6 +46,10 @@ NAMES = {
     "disqus", "replies", "sidebar", "complementary", "menu", "nav", "navbar", "navigation", "breadcrumb", "breadcrumbs", "masthead", "header", "footer", "contentinfo",
     "copyright", "disclaimer", "related", "recommended", "widget", "toolbar", "search", "pagination", "pager",
 }
+HEADERS = {"header", "masthead", "banner"}
+REPLIES = {"comment", "comments", "replies", "disqus"}
+# First parts of class names that say what a page has or lacks, not what the element is.
+STATES = {"no", "not", "has", "with", "without", "is", "hide", "show"}
 
 
 class Line(NamedTuple):
@@ -57,18 +61,30 @@ class Line(NamedTuple):
     place: int
 
 
-def is_furniture(tag: str, attributes: str) -> bool:
+def attributes(source: str) -> dict[str, str]:
+    """The attributes of a tag by their names, all in lower case."""
+    return {name.lower(): value.strip("\"'").lower() for name, value in reversed(ATTRIBUTE.findall(source))}
+
+
+def labels(given: dict[str, str]) -> set[str]:
+    """The names in ``NAMES`` that an element's class, id and role begin or end with."""
+    found = set()
+    for name in f"{given.get('class', '')} {given.get('id', '')} {given.get('role', '')}".split():
+        parts = [x for x in re.split(r"[^a-z]+", name) if x]
+        if parts and parts[0] not in STATES:
+            found |= {name, parts[0], parts[-1]}
+    return found & NAMES
+
+
+def is_furniture(tag: str, given: dict[str, str], inside: bool) -> bool:
+    """Whether an element is no part of the article; within the article a header holds its title."""
     if tag in FURNITURE:
-        return True
-    if tag in ROOTS or not attributes or attributes.isspace():
+        return not (inside and tag == "header")
+    if tag in ROOTS or not given:
         return False
-    for name, value in ATTRIBUTE.findall(attributes):
-        name, value = name.lower(), value.strip("\"'").lower()
-        if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and "display:none" in value.replace(" ", ""):
-            return True
-        if name in ("class", "id", "role") and not NAMES.isdisjoint(re.split(r"[^a-z]+", value)):
-            return True
-    return False
+    if "hidden" in given or given.get("aria-hidden") == "true" or "display:none" in given.get("style", "").replace(" ", ""):
+        return True
+    return bool(labels(given) - (HEADERS if inside else set()))
 
 
 def lines(html: str) -> tuple[list[Line], list[int]]:
@@ -82,6 +98,7 @@ def lines(html: str) -> tuple[list[Line], list[int]]:
     parts: list[str] = []
     free = links = inside = at = 0
     lower = html.lower()
+    articles = [m.start() for m in ARTICLE.finditer(lower)] or [-1]
 
     def close(blank: int = 0) -> None:
         nonlocal parts, free
@@ -109,13 +126,19 @@ def lines(html: str) -> tuple[list[Line], list[int]]:
                 if last == tag:
                     break
             continue
+        given = attributes(m[3]) if m[3] and not m[3].isspace() else {}
         if tag in RAW:
             end = lower.find(f"</{tag}", at)
             at = len(html) if end < 0 else html.find(">", end) + 1 or len(html)
-        elif tag not in EMPTY and is_furniture(tag, m[3]):
-            close(WINDOW_LINES if tag in BREAKS and not inside else 0)
-            at = after(html, lower, tag, at)
-        elif tag == "br":
+            continue
+        if tag not in EMPTY and is_furniture(tag, given, inside > 0):
+            end = after(html, lower, tag, at)
+            whole = at <= articles[0] and articles[-1] < end  # a page cut into parts named after what stands beside the article
+            if not whole or labels(given) & REPLIES:
+                close(WINDOW_LINES if tag in BREAKS and not inside else 0)
+                at = end
+                continue
+        if tag == "br":
             parts.append(" ")
         elif tag == "a":
             links += 1
@@ -124,8 +147,7 @@ def lines(html: str) -> tuple[list[Line], list[int]]:
             close()
             inside += tag in ("article", "main")
             if tag in CONTAINERS:
-                name = CLASS.search(m[3])
-                place = places.setdefault((opened[-1][1], tag, name and name[1].strip("\"'")), len(around))
+                place = places.setdefault((opened[-1][1], tag, given.get("class")), len(around))
                 if place == len(around):
                     around.append(opened[-1][1])
                 opened.append((tag, place))

@@ -15,6 +15,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolith.llm.storage import unused
+
 SLOTS_PER_SHARD = 100
 
 
@@ -55,7 +57,7 @@ def assign_shards(docs: DataFrame, shards: Sequence[str], key: str = "doc_id", c
     """
     spark: SparkSession = docs.sparkSession
     table = slot_table(shards, slots)
-    slot = f"_{column}_slot"
+    slot = unused(docs, f"{column}_slot")
     lookup = spark.createDataFrame(list(enumerate(table)), f"`{slot}` bigint, `{column}` int")
     keyed = docs.drop(column).withColumn(slot, F.pmod(F.xxhash64(F.col(f"`{key}`")), F.lit(len(table))))
     return keyed.join(F.broadcast(lookup), slot).drop(slot)

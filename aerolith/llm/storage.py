@@ -21,3 +21,11 @@ def lookup(df: DataFrame, name: str, most: int = LOOKUP_ROWS) -> DataFrame:
     """A stored table of narrow rows, broadcast if it has at most ``most`` of them, else left to a shuffle join."""
     table = stored(df, name)
     return F.broadcast(table) if table.count() <= most else table
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until ``df`` has no column of that name."""
+    taken = {x.lower() for x in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

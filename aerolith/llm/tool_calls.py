@@ -54,7 +54,7 @@ def linked_calls(messages: DataFrame) -> DataFrame:
     nameless = each.filter("call_id is null").withColumns({"calls": F.lit(1), "results": F.lit(0)})
     return paired.unionByName(nameless, allowMissingColumns=True).select(
         F.monotonically_increasing_id().alias("key"), "conv_id", "call_id", F.when(F.col("c").isNotNull(), F.col("c.turn")).otherwise(F.col("r.turn")).alias("turn"),
-        "c.name", F.try_parse_json("c.arguments").alias("arguments"), F.col("r.text").alias("result"),
+        "c.name", F.coalesce(F.try_parse_json("c.arguments"), F.col("c.arguments").cast("variant")).alias("arguments"), F.col("r.text").alias("result"),
         F.col("c").isNotNull().alias("called"), F.col("r").isNotNull().alias("answered"), "calls", "results",
     )
 
@@ -130,8 +130,9 @@ def format_messages(messages: DataFrame, tools: DataFrame) -> DataFrame:
     arguments) and tool_call_id. Returns conv_id, turn, step, call_id, problems and json;
     in the order of turn, step and call_id the lines make up the conversation. Messages have
     step 0 and null as call_id. Results appear with their call, those left over on their own. Keys are sorted, white space
-    between tokens and null fields are left out. A call in a circle of references has
-    step -1 and says so.
+    between tokens and null fields are left out. Arguments that are no JSON appear as the text
+    they are. A call in a circle of references has step -1 and says so. Null and empty texts
+    are messages without content and with an empty one; an empty table gives no lines.
     """
     calls = stored(linked_calls(messages), "linked-calls")
     stepped = checked_calls(calls, tools).join(call_steps(calls), "key", "left")

@@ -145,7 +145,7 @@ def test_mixing_reaches_its_targets(docs, nothing):
     for r in rows:
         assert r.mix.target == pytest.approx(want[r.source]) and r.mix.size == len(words(r.text)) and r.mix.copies <= 3
     mixed = mixing.mix_sources(docs)
-    assert mixed.columns == [c for c in docs.columns if c != "mix"] and mixed.count() == sum(r.mix.copies for r in rows)
+    assert mixed.columns == docs.columns and mixed.count() == sum(r.mix.copies for r in rows)
     assert mixing.repeat_counts(nothing).count() == 0
 
 
@@ -173,6 +173,21 @@ def test_leaks_in_any_order(spark, nothing):
     assert decontamination.drop_leaks(nothing, bench).count() == 0
 
 
+def test_items_with_other_spaces_leak(spark):
+    item = "Which\u00a0river is the longest one in\u2003the whole northern province of the five\u00a0named here?"
+    docs = spark.createDataFrame([(1, f"intro {item} end")], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert [r.coverage for r in decontamination.find_leaks(docs, bench).collect()] == [1.0]
+
+
+def test_stages_keep_columns_named_like_their_own(spark):
+    names = ["row", "_row", "_kept", "mix", "_mix", "mix_source", "MIX_SIZE", "mix_rate", "shard_slot", "_shard_slot"]
+    docs = spark.createDataFrame([(i, f"text number {i}", "a", *range(10)) for i in range(5)], f"doc_id long, text string, source string, {', '.join(f'{x} int' for x in names)}")
+    values = {tuple(x) for x in docs.collect()}
+    for out in (near_duplicates.keep_first(docs), mixing.mix_sources(docs), sharding.assign_shards(docs, ["x", "y"]).select(docs.columns)):
+        assert out.columns == docs.columns and {tuple(x) for x in out.collect()} <= values
+
+
 def test_short_items_leak_as_one_run(spark):
     texts = ["Well, who wrote the old Song? Nobody. Who wrote the old song", "who wrote the very old song", "who wrote the", "old song", "Stop!", None]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").coalesce(1)

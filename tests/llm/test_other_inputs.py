@@ -71,6 +71,21 @@ def test_text_in_other_containers_is_left_out():
     assert "Welcome" not in pages.main_text(page % LINKS) and "Bye" not in pages.main_text(page % LINKS)
 
 
+@pytest.mark.parametrize("part, expected", [
+    ('<a href="/the-hidden-valley">valley</a> <a href="/item?id=search">find</a>', "valley find"),
+    ('<p title="A hidden gem">gem</p>', "gem"),
+    ('<p data-hidden="false">shown</p><p hidden>gone</p>', "shown"),
+    ('<header><h1>Title</h1></header><p class="article-header">Lead</p>', "Title\n\nLead"),
+    ('<div class="cookie-banner">We use cookies</div><p>x</p>', "x"),
+])
+def test_attributes_are_read_one_by_one(part, expected):
+    """Made-up parts of an article, in a page whose frame is named after its lack of a side column."""
+    for frame in ("page no-sidebar", "page sidebar-left"):
+        page = f'<body><div class="{frame}"><nav>Home</nav><article>{part}</article><div class="comments"><article>Nice!</article></div></div></body>'
+        assert pages.main_text(page.replace("<article>Nice!</article>", "Nice!")) == expected
+    assert pages.main_text(f'<form class="page"><article>{part}</article></form>') == expected
+
+
 def test_pages_without_text(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<p>a < b"), (4, "u", "<nav>only a menu</nav>"), (5, "u", "plain")]
     got = {r.page_id: (r.text, r.n_chars) for r in pages.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
@@ -96,6 +111,7 @@ def test_tool_calls(spark):
     assert got["x"].problems == ["circular reference"]
     assert got["d"].problems == ["missing b", "not of type integer: a", "unknown z"]
     assert got["e"].problems == ["arguments are no JSON object"] and got["f"].problems == ["unknown tool"] and got["lost"].problems == ["result without a call"]
+    assert json.loads(got["e"].json)["arguments"] == "{broken"
     assert json.loads(next(r.json for r in out if r.turn == 0)) == {"content": 'say "hi"', "role": "user"}
     assert tool_calls.format_messages(spark.createDataFrame([], kind), tools).count() == 0
 
