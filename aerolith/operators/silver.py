@@ -42,14 +42,14 @@ def _first_failure(*checks: tuple[Column, str]) -> Column:
 # ---------------------------------------------------------------- flights
 
 
-def clean_flights(raw: DataFrame, keep_unknown_delay: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Validate flight reports and keep one row per flight id.
+def check_flights(raw: DataFrame, keep_unknown_delay: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Type and validate flight reports: all valid rows, and the rejected ones.
 
     Times parse to UTC; an unknown or negative delay becomes 0 (set
     ``keep_unknown_delay`` to keep NULL instead); ``cancelled`` defaults to
     false; status is canonical. A row is valid with a non-empty id, at least
-    one non-empty end and two ends that are not the same airport. Per id the
-    row with fewest unknown ends wins, then the latest collection time.
+    one non-empty end and two ends that are not the same airport. The text of
+    ``collected_at`` is kept as ``_collected_text`` to rank the reports of a flight.
     """
     delay = F.col("delay_minutes").cast("double")
     if not keep_unknown_delay:
@@ -84,7 +84,15 @@ def clean_flights(raw: DataFrame, keep_unknown_delay: bool = False) -> tuple[Dat
         (has_end, "no departure or arrival airport"),
         (distinct_ends, "departure equals arrival"),
     )
-    valid, rejected = split_quarantine(typed, has_id & has_end & distinct_ends, reason)
+    return split_quarantine(typed, has_id & has_end & distinct_ends, reason)
+
+
+def clean_flights(raw: DataFrame, keep_unknown_delay: bool = False) -> tuple[DataFrame, DataFrame]:
+    """One valid row per flight id, and the rejected reports.
+
+    The report with fewest unknown ends wins, then the latest collection time.
+    """
+    valid, rejected = check_flights(raw, keep_unknown_delay)
     null_ends = F.col("departure_icao").isNull().cast("int") + F.col("arrival_icao").isNull().cast("int")
     kept = first_per_key(
         valid,
@@ -94,14 +102,14 @@ def clean_flights(raw: DataFrame, keep_unknown_delay: bool = False) -> tuple[Dat
             F.col("collected_at").desc_nulls_last(),
             F.col("_collected_text").desc_nulls_last(),
             F.col("source").desc_nulls_last(),
-            *[F.col(c).desc_nulls_last() for c in _FLIGHT_TIEBREAK],
+            *[F.col(c).desc_nulls_last() for c in FLIGHT_TIEBREAK],
         ],
     )
     return kept.drop("_collected_text"), rejected.drop("_collected_text")
 
 
 # Remaining columns, used only to make the choice among otherwise equal rows total.
-_FLIGHT_TIEBREAK = (
+FLIGHT_TIEBREAK = (
     "callsign",
     "airline_icao",
     "airline_name",
@@ -160,7 +168,7 @@ WEATHER_COLUMNS = (
 )
 
 
-def _clean_station_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _check_station_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     ok_station = F.col("station_icao").isNotNull()
     ok_time = F.col("timestamp").isNotNull()
     ok_temp = F.col("temperature_c").between(-80.0, 60.0)
@@ -169,20 +177,24 @@ def _clean_station_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         (ok_time, "missing or unparsable time"),
         (ok_temp, "temperature missing or outside [-80, 60]"),
     )
-    valid, rejected = split_quarantine(rows, ok_station & ok_time & ok_temp, reason)
+    return split_quarantine(rows, ok_station & ok_time & ok_temp, reason)
+
+
+def _clean_station_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    valid, rejected = _check_station_rows(rows)
     kept = first_per_key(
         valid,
         ["station_icao", "timestamp"],
         [
             F.col("collected_at").desc_nulls_last(),
             F.col("temperature_c").desc_nulls_last(),
-            *[F.col(c).desc_nulls_last() for c in _WEATHER_TIEBREAK],
+            *[F.col(c).desc_nulls_last() for c in WEATHER_TIEBREAK],
         ],
     )
     return kept, rejected
 
 
-_WEATHER_TIEBREAK = (
+WEATHER_TIEBREAK = (
     "humidity_pct",
     "wind_speed_ms",
     "visibility_m",
@@ -194,6 +206,11 @@ _WEATHER_TIEBREAK = (
 )
 
 
+def check_weather(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All valid observations of a station's weather, and the rejected ones."""
+    return _check_station_rows(_typed_weather(raw).filter(F.col("_kind").isin(*OBSERVATION_KINDS)).drop("_kind"))
+
+
 def clean_weather(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Validate station observations (kind metar, empty or NULL).
 
@@ -305,12 +322,12 @@ def latest_per_airframe(valid: DataFrame) -> DataFrame:
         [
             F.col("collected_at").desc_nulls_last(),
             F.col("received_at").desc_nulls_last(),
-            *[F.col(c).desc_nulls_last() for c in _POSITION_TIEBREAK],
+            *[F.col(c).desc_nulls_last() for c in POSITION_TIEBREAK],
         ],
     )
 
 
-_POSITION_TIEBREAK = (
+POSITION_TIEBREAK = (
     "callsign",
     "registration",
     "aircraft_type",

@@ -612,6 +612,22 @@ def drain_bus_to_bronze(spark: SparkSession, root: str) -> DataFrame:
     return back.select("message_id", "dataset", "record", "published_at", "ingestion_date")
 
 
+FIGURES_SCHEMA = "dataset string, day date, rows_read bigint, rejected bigint, inserted bigint, updated bigint, table_rows bigint"
+
+
+def incremental_silver(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Merge newly landed flights, weather and positions into the silver tables in ``folder``; what each day changed.
+
+    Without a folder the tables start anew.
+    """
+    from aerolith.sources.work import fresh_dir
+    from aerolith.streaming import silver
+
+    folder = folder or fresh_dir(spark, "silver")
+    silver.update_silver(spark, root, folder)
+    return silver.batch_figures(spark, folder) or spark.createDataFrame([], FIGURES_SCHEMA)
+
+
 def live_state_stream(spark: SparkSession, root: str, ttl_seconds: int = 120) -> DataFrame:
     """Latest fix per airframe kept by a checkpointed stream; airframes silent for ``ttl_seconds`` expire on read."""
     from aerolith.sources.sinks import read_current

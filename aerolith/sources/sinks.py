@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _new_version_name(prefix: str = "v") -> str:
+def new_version_name(prefix: str = "v") -> str:
     return f"{prefix}-{time.time_ns():020d}-{uuid.uuid4().hex}"
 
 
@@ -59,7 +59,7 @@ def append_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> N
 
 def replace_table(df: DataFrame, table_dir: str) -> str:
     """Load ``df`` as a new version of the table; it becomes current once committed."""
-    version = f"{table_dir}/{_new_version_name()}"
+    version = f"{table_dir}/{new_version_name()}"
     df.write.mode("errorifexists").parquet(version)
     commit_version(df.sparkSession, table_dir, version)
     return version
@@ -113,7 +113,7 @@ def publish_if_changed(df: DataFrame, table_name: str, serving_dir: str, floor_s
     published = changed and due
     if published:
         replace_table(df, serving_dir)
-        state_version = f"{state_dir}/{_new_version_name('s')}"
+        state_version = f"{state_dir}/{new_version_name('s')}"
         spark.createDataFrame([(count, hsum, now_s)], PUBLISH_STATE_SCHEMA).coalesce(1).write.parquet(state_version)
         commit_version(spark, state_dir, state_version, "s")
     return spark.createDataFrame(
