@@ -30,7 +30,9 @@ def parse_time(c: Column | str) -> Column:
     every job), offsets are converted, a bare date means midnight.
     """
     c = col_(c)
-    return F.when(c.rlike(ISO_TIME_PATTERN), F.try_to_timestamp(c))
+    minutes_only = F.substring(c, 17, 1).isin("Z", "+", "-")  # Spark needs seconds before an offset
+    full = F.when(minutes_only, F.concat(F.substring(c, 1, 16), F.lit(":00"), F.substring(c, 17, 6))).otherwise(c)
+    return F.when(c.rlike(ISO_TIME_PATTERN), F.try_to_timestamp(full))
 
 
 def utc_day_text(ts: Column | str) -> Column:

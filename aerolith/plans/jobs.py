@@ -421,25 +421,21 @@ def publish_if_changed(spark: SparkSession, root: str, floor_seconds: float = 90
     return publish(mart, "airport_metrics", serving, floor_seconds, F.current_timestamp())
 
 
-def publish_increment_flights(spark: SparkSession, root: str, mark: str | None = None, limit: int = 20000,
-                              schema_changed: bool = False) -> DataFrame:
-    """Silver flights newer than ``mark`` (oldest first, ``limit`` plus boundary ties), upserted on flight_id."""
-    from aerolith.sources.sinks import increment_since, upsert_serving
+PUBLISHED = ("flight_id", "callsign", "departure_icao", "arrival_icao", "status", "delay_minutes", "source", "collected_at", "actual_arrival")
+
+
+def publish_increment_flights(spark: SparkSession, root: str, folder: str | None = None, limit: int = 20000, schema_changed: bool = False) -> DataFrame:
+    """Publish the silver flights that are newer than those published last, oldest first.
+
+    A run takes ``limit`` rows and all further ones of the last one's time. ``folder`` holds the
+    serving table and how far it has come; without one publishing starts anew. With
+    ``schema_changed`` the last 24 hours are published again.
+    """
+    from aerolith.sources.sinks import publish_increment
     from aerolith.sources.work import fresh_dir
 
-    rows = Lake(spark, root).silver_flights.select(
-        "flight_id", "callsign", "departure_icao", "arrival_icao", "status", "delay_minutes", "source",
-        "collected_at", "actual_arrival",
-    )
-    m = None
-    if mark is not None:
-        m = F.lit(mark).cast("timestamp")
-        if schema_changed:
-            m = m - F.expr("INTERVAL 24 HOURS")
-    inc = increment_since(rows, m, limit)
-    serving = fresh_dir(spark, "serving-flights")
-    upsert_serving(inc.drop("new_mark"), serving, ["flight_id"])
-    return inc
+    rows = Lake(spark, root).silver_flights.select(*PUBLISHED)
+    return publish_increment(rows, folder or fresh_dir(spark, "serving-flights"), ["flight_id"], limit, again_hours=24 if schema_changed else 0)
 
 
 def export_mart_files(spark: SparkSession, root: str) -> DataFrame:
@@ -628,26 +624,48 @@ def incremental_silver(spark: SparkSession, root: str, folder: str | None = None
     return silver.batch_figures(spark, folder) or spark.createDataFrame([], FIGURES_SCHEMA)
 
 
-def live_state_stream(spark: SparkSession, root: str, ttl_seconds: int = 120) -> DataFrame:
-    """Latest fix per airframe kept by a checkpointed stream; airframes silent for ``ttl_seconds`` expire on read."""
-    from aerolith.sources.sinks import read_current
+LIVE_FLIGHT_SCHEMA = (
+    "flight_id string, callsign string, airline_icao string, departure_icao string, arrival_icao string, status string, "
+    "delay_minutes bigint, source string, collected_at timestamp"
+)
+
+
+def live_state_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Latest fix per airframe heard from within 120 seconds of the newest; the flights section is kept beside it.
+
+    ``folder`` holds the live picture between runs; without one it starts anew.
+    """
     from aerolith.sources.work import fresh_dir
     from aerolith.streaming import jobs as st
 
     Lake(spark, root)
-    table, ckpt = fresh_dir(spark, "live-positions"), fresh_dir(spark, "ckpt-live")
-    st.live_positions_stream(spark, root, table, ckpt)
-    state = read_current(spark, table)
+    folder = folder or fresh_dir(spark, "live")
+    for name in st.SECTIONS:
+        st.update_live(spark, root, folder, name)
+    state = st.live_table(spark, folder, "positions").read()
     if state is None:  # nothing has landed yet
         return live_state(spark, root)
-    now = state.agg(F.max("collected_at")).scalar()
-    keep = state.filter(F.col("collected_at") >= now - F.make_dt_interval(secs=F.lit(float(ttl_seconds))))
-    return keep.select(
+    return state.select(
         "icao24", F.trim("callsign").alias("callsign"), "latitude", "longitude", "altitude", "velocity", "heading",
         "on_ground", "collected_at",
     )
 
 
+def live_flights_section(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Latest report per flight reported within 12 hours of the newest report.
+
+    ``folder`` holds the live picture between runs; without one it starts anew.
+    """
+    from aerolith.sources.work import fresh_dir
+    from aerolith.streaming import jobs as st
+
+    Lake(spark, root)
+    folder = folder or fresh_dir(spark, "live")
+    st.update_live(spark, root, folder, "flights")
+    state = st.live_table(spark, folder, "flights").read()
+    return spark.createDataFrame([], LIVE_FLIGHT_SCHEMA) if state is None else state.select(*[c.split()[0] for c in LIVE_FLIGHT_SCHEMA.split(", ")])
+
+
 SAMPLE_SCHEMA = (
     "window_start timestamp, icao24 string, callsign string, latitude double, longitude double, altitude double, velocity double, collected_at timestamp"
 )
@@ -655,14 +673,13 @@ SAMPLE_SCHEMA = (
 
 def sample_positions(spark: SparkSession, root: str) -> DataFrame:
     """One snapshot per airframe per 300 s window, kept by a checkpointed stream."""
-    from aerolith.sources.sinks import read_current
     from aerolith.sources.work import fresh_dir
     from aerolith.streaming import jobs as st
 
     Lake(spark, root)
     table, ckpt = fresh_dir(spark, "sampled-positions"), fresh_dir(spark, "ckpt-sample")
     st.sample_positions_stream(spark, root, table, ckpt)
-    sampled = read_current(spark, table)
+    sampled = st.sample_table(spark, table).read()
     if sampled is None:  # nothing has landed yet
         return spark.createDataFrame([], SAMPLE_SCHEMA)
     return sampled.select(

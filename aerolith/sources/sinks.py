@@ -138,14 +138,24 @@ def increment_since(df: DataFrame, mark: Column | None, limit: int, time_col: st
     return taken.withColumn("new_mark", boundary)
 
 
-def upsert_serving(increment: DataFrame, serving_dir: str, keys: list[str]) -> str:
-    """Upsert rows into a serving table on ``keys`` by writing a new version."""
-    spark = increment.sparkSession
-    cur = read_current(spark, serving_dir)
-    merged = increment if cur is None else increment.unionByName(
-        cur.join(increment.select(*keys).distinct(), keys, "left_anti").select(*increment.columns)
-    )
-    return replace_table(merged, serving_dir)
+def publish_increment(df: DataFrame, folder: str, keys: list[str], limit: int, time_col: str = "collected_at", again_hours: int = 0) -> DataFrame:
+    """Upsert the next rows of ``df`` into the serving table in ``folder``; returns them with ``new_mark``.
+
+    The table's commit records the greatest time published, so a run that fails leaves both
+    as they were and the next one takes the same rows. ``again_hours`` moves the mark back once.
+    """
+    from aerolith.sources.keyed import KeyedTable
+
+    table = KeyedTable(df.sparkSession, folder, keys)
+    text = table.note()
+    mark = None if text is None else F.lit(text).cast("timestamp") - F.make_dt_interval(hours=F.lit(again_hours))
+    version = f"{folder}/increment-{new_version_name()}"
+    increment_since(df, mark, limit, time_col).write.parquet(version)
+    taken = df.sparkSession.read.parquet(version)
+    newest = taken.agg(F.date_format(F.max("new_mark"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
+    if newest is not None:
+        table.merge(taken.drop("new_mark"), version, note=max(newest, text or ""))
+    return taken
 
 
 # ---------------------------------------------------------------- file exports

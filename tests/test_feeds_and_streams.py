@@ -11,7 +11,7 @@ from pyspark.errors import ParseException
 from aerolith.plans import jobs
 from aerolith.plans.warehouse import read_only_sql
 from aerolith.sources import feeds
-from aerolith.sources.sinks import publish_if_changed, read_current
+from aerolith.sources.sinks import publish_if_changed
 from aerolith.sources.tables import RAW_SCHEMAS, read_table
 from aerolith.streaming import jobs as streams
 from tests.fixtures import data_root
@@ -55,12 +55,12 @@ def test_an_empty_table_is_no_change_to_nothing(spark, tmp_path):
 def folders(spark, tmp_path_factory):
     """The smallest tables as single files, and the same rows as folders of several files."""
     single, parts = data_root("sf0.001"), str(tmp_path_factory.mktemp("parts"))
-    for name in ("positions", "bus_messages", "airports"):
+    for name in ("positions", "bus_messages", "airports", "flight_reports"):
         read_table(spark, single, name).repartition(2).write.parquet(f"{parts}/{name}.parquet")
     return single, parts
 
 
-@pytest.mark.parametrize("job", ["drain_bus_to_bronze", "live_state_stream", "sample_positions"])
+@pytest.mark.parametrize("job", ["drain_bus_to_bronze", "live_state_stream", "live_flights_section", "sample_positions"])
 def test_streams_read_files_and_folders_alike(spark, folders, job):
     first, second = (getattr(jobs, job)(spark, root) for root in folders)
     assert first.count() > 0
@@ -77,7 +77,7 @@ def test_late_rows_count_after_a_restart(spark, tmp_path):
         ]
         spark.createDataFrame(rows, RAW_SCHEMAS["positions"]).write.mode("append").parquet(str(tmp_path / "positions.parquet"))
         streams.sample_positions_stream(spark, str(tmp_path), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
-        return sorted((r.window_start, r.collected_at, r.latitude) for r in read_current(spark, str(tmp_path / "out")).collect())
+        return sorted((r.window_start, r.collected_at, r.latitude) for r in streams.sample_table(spark, str(tmp_path / "out")).read().collect())
 
     at = lambda day, minute, second=0: dt.datetime(2026, 4, day, 10, minute, second)
     text = lambda t: t.isoformat() + "Z"

@@ -103,3 +103,36 @@ def test_flight_figures_equal_a_day_by_day_merge(spark):
         held |= {k: max(rank, held.get(k, rank)) for k, rank in best.items()}
         expected[day] = (len(reports), sum(not ok for ok, _ in reports), new, updated, len(held))
     assert found == expected
+
+
+def land(spark, folder, name, rows):
+    """Append made-up rows, given by some of their columns, to a landed table."""
+    columns = [c.split()[0] for c in RAW_SCHEMAS[name].split(", ")]
+    spark.createDataFrame([tuple(r.get(c) for c in columns) for r in rows], RAW_SCHEMAS[name]).coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+
+
+def test_flights_leave_the_live_picture(spark, tmp_path):
+    root, folder = str(tmp_path / "landed"), str(tmp_path / "live")
+    report = lambda i, time, **x: {"flight_id": i, "collected_at": time, "status": "active", "source": "made-up", **x}
+
+    def held(*reports):
+        land(spark, root, "flight_reports", reports)
+        return sorted((r.flight_id, r.status, r.delay_minutes) for r in jobs.live_flights_section(spark, root, folder).collect())
+
+    assert held(report("a", "2026-04-01T00:00:00Z"), report("b", "2026-04-01T06:00Z"), report("", "2026-04-02"), report("c", "soon")) == [("a", "active", None), ("b", "active", None)]
+    # an older report, a repeated one, one of the same time with a delay, and one that puts the first flight 12 hours back to the second
+    late = [report("b", "2026-04-01T05:00:00Z", status="scheduled"), report("b", "2026-04-01T06:00Z"), report("b", "2026-04-01 06:00", delay_minutes=5), report("d", "2026-04-01T12:00:01Z")]
+    assert held(*late) == [("b", "active", 5), ("d", "active", None)]
+    assert held(report("a", "2026-04-01T00:00:00Z")) == [("b", "active", 5), ("d", "active", None)]
+
+
+def test_publishing_goes_on_where_it_stopped(spark, tmp_path):
+    root, folder = str(tmp_path / "landed"), str(tmp_path / "serving")
+    report = lambda i, hour: {"flight_id": f"f{i}", "departure_icao": "AAAA", "collected_at": f"2026-04-01T{hour:02}:00:00Z", "source": "made-up"}
+    taken = lambda **x: sorted(r.flight_id for r in jobs.publish_increment_flights(spark, root, folder, 2, **x).collect())
+    land(spark, root, "flight_reports", [report(0, 1), report(1, 2), report(2, 2), report(3, 3), {"flight_id": "f9", "departure_icao": "AAAA"}])
+    assert [taken(), taken(), taken()] == [["f0", "f1", "f2"], ["f3"], []]
+    land(spark, root, "flight_reports", [report(4, 5)])
+    assert taken() == ["f4"]
+    assert taken(schema_changed=True) == ["f0", "f1", "f2"] and taken() == []
+    assert KeyedTable(spark, folder, ["flight_id"]).count() == 5
