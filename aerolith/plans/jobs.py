@@ -361,10 +361,11 @@ def data_freshness(spark: SparkSession, root: str, now: str = "2026-05-01T00:00:
 
 
 def check_constraints(spark: SparkSession, root: str) -> DataFrame:
+    """How often the staged flights and the airport dimension break the warehouse's rules."""
     from aerolith.plans import quality as qa
 
     lake = Lake(spark, root)
-    return qa.check_constraints(spark, lake.stage_flights, lake.dim_airport)
+    return qa.check_constraints({"stage_flights": lake.stage_flights, "upsert_dim_airport": lake.dim_airport})
 
 
 def check_ranges(spark: SparkSession, root: str) -> DataFrame:
@@ -608,6 +609,24 @@ def drain_bus_to_bronze(spark: SparkSession, root: str) -> DataFrame:
     return back.select("message_id", "dataset", "record", "published_at", "ingestion_date")
 
 
+def merge_snapshot(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The silver flights with the flight records of the bus merged in, with the columns of both.
+
+    ``folder`` keeps the merged table; without one it starts anew.
+    """
+    from aerolith.sources import bus
+    from aerolith.sources.keyed import KeyedTable
+    from aerolith.sources.work import fresh_dir
+
+    lake = Lake(spark, root)
+    table = KeyedTable(spark, folder or fresh_dir(spark, "merged-flights"), ["flight_id"])
+    table.merge(lake.silver_flights, "silver")
+    table.merge(bus.conform(bus.flight_records(lake.raw("bus_messages")), lake.silver_flights.schema), "bus")
+    columns = [*lake.silver_flights.columns, "published_at"]
+    merged = table.read()
+    return spark.createDataFrame([], lake.silver_flights.schema).withColumn("published_at", F.lit(None).cast("timestamp")) if merged is None else merged.select(columns)
+
+
 FIGURES_SCHEMA = "dataset string, day date, rows_read bigint, rejected bigint, inserted bigint, updated bigint, table_rows bigint"
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,47 +79,73 @@ def data_freshness(tables: dict[str, Column], frames: dict[str, DataFrame], now:
 ACCEPTED_STATUSES = ("landed", "scheduled", "cancelled", "diverted", "active", "en-route")
 
 
-def check_constraints(spark: SparkSession, staged: DataFrame, dim_airport: DataFrame) -> DataFrame:
-    """Violations of not-null, unique, accepted-value and foreign-key rules, plus at least one airport.
+class Rule(NamedTuple):
+    """A rule that rows of a table must keep.
 
-    Counting rules run in one pass per table; uniqueness groups by the key
-    (partial aggregation keeps a hot key cheap); the foreign key is an anti-join.
+    Kinds: ``not_null``; ``unique`` (null passes, every row of a repeated value fails);
+    ``accepted_values`` lists them (null passes); ``relationships`` names the table and column
+    in which each value must occur (null passes); ``not_empty`` fails once for a table without rows.
     """
 
-    def duplicated(df: DataFrame, key: str) -> Column:
-        dup = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-        return dup.agg(F.coalesce(F.sum("n"), F.lit(0))).scalar()
-
-    orphans = (
-        staged.filter(F.col("departure_icao").isNotNull())
-        .join(dim_airport.select(F.col("airport_icao").alias("departure_icao")), "departure_icao", "left_anti")
-        .agg(F.count(F.lit(1)))
-        .scalar()
-    )
-    s = staged.agg(
-        F.count_if(F.col("flight_id").isNull()).alias("nn"),
-        F.count_if(F.col("status").isNotNull() & ~F.col("status").isin(*ACCEPTED_STATUSES)).alias("av"),
-    )
-    a = dim_airport.agg(F.count_if(F.col("airport_icao").isNull()).alias("nn"), F.count(F.lit(1)).alias("n"))
-    rules = [
-        ("not_null.stage_flights.flight_id", s.select("nn").scalar(), "error"),
-        ("unique.stage_flights.flight_id", duplicated(staged, "flight_id"), "error"),
-        ("accepted_values.stage_flights.status", s.select("av").scalar(), "error"),
-        ("relationships.stage_flights.departure_icao", orphans, "warn"),
-        ("not_null.upsert_dim_airport.airport_icao", a.select("nn").scalar(), "error"),
-        ("unique.upsert_dim_airport.airport_icao", duplicated(dim_airport, "airport_icao"), "error"),
-        ("at_least_one_airport", a.select(F.when(F.col("n") == 0, 1).otherwise(0)).scalar(), "error"),
-    ]
-    out = None
-    for name, failures, severity in rules:
-        row = _one_row(
-            spark,
-            test_name=F.lit(name),
-            failures=failures.cast("bigint"),
-            severity=F.lit(severity),
-        )
-        out = row if out is None else out.unionByName(row)
-    return out.withColumn("passed", F.col("failures") == 0)
+    kind: str
+    table: str
+    column: str = ""
+    accepts: tuple[str, ...] = ()
+    severity: str = "error"
+    name: str = ""
+
+    @property
+    def label(self) -> str:
+        return self.name or ".".join(x for x in (self.kind, self.table, self.column) if x)
+
+
+WAREHOUSE_RULES = (
+    Rule("not_null", "stage_flights", "flight_id"),
+    Rule("unique", "stage_flights", "flight_id"),
+    Rule("accepted_values", "stage_flights", "status", ACCEPTED_STATUSES),
+    Rule("relationships", "stage_flights", "departure_icao", ("upsert_dim_airport", "airport_icao"), "warn"),
+    Rule("not_null", "upsert_dim_airport", "airport_icao"),
+    Rule("unique", "upsert_dim_airport", "airport_icao"),
+    Rule("not_empty", "upsert_dim_airport", name="at_least_one_airport"),
+)
+
+
+def _failures(rule: Rule) -> Column:
+    """The number of failures of a rule that needs the table's rows alone."""
+    value = F.col(f"`{rule.column}`") if rule.column else None
+    if rule.kind == "not_null":
+        return F.count_if(value.isNull())
+    if rule.kind == "accepted_values":
+        return F.count_if(value.isNotNull() & ~value.isin(*rule.accepts))
+    if rule.kind == "not_empty":
+        return F.when(F.count(F.lit(1)) == 0, F.lit(1)).otherwise(F.lit(0))
+    raise ValueError(f"unknown kind of rule: {rule.kind}")
+
+
+def check_constraints(tables: dict[str, DataFrame], rules: Sequence[Rule] = WAREHOUSE_RULES) -> DataFrame:
+    """One row per rule: test_name, failures, severity and passed.
+
+    All rules of a table that look at one row at a time are counted in one pass. Uniqueness
+    groups by the column, so a very common value is counted before it is sent anywhere;
+    relationships are an anti-join.
+    """
+    found = []
+    for name in dict.fromkeys(r.table for r in rules):
+        df, own = tables[name], [r for r in rules if r.table == name]
+        if plain := [r for r in own if r.kind not in ("unique", "relationships")]:
+            counted = df.agg(F.array(*[F.struct(F.lit(r.label).alias("test_name"), _failures(r).cast("bigint").alias("failures"), F.lit(r.severity).alias("severity")) for r in plain]).alias("rules"))
+            found.append(counted.select(F.inline("rules")))
+        for r in own:
+            value = F.col(f"`{r.column}`").alias("value") if r.column else None
+            if r.kind == "unique":
+                failed = df.select(value).filter("value is not null").groupBy("value").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+            elif r.kind == "relationships":
+                known = tables[r.accepts[0]].select(F.col(f"`{r.accepts[1]}`").alias("value"))
+                failed = df.select(value).filter("value is not null").join(known, "value", "left_anti").withColumn("n", F.lit(1))
+            else:
+                continue
+            found.append(failed.agg(F.lit(r.label).alias("test_name"), F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("failures"), F.lit(r.severity).alias("severity")))
+    return reduce(DataFrame.unionByName, found).withColumn("passed", F.col("failures") == 0)
 
 
 def check_ranges(spark: SparkSession, checks: Sequence[tuple[str, DataFrame, Column]]) -> DataFrame:

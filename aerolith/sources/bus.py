@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampType
 
 from aerolith.functions.columns import nan_to_null, parse_time
 
@@ -57,6 +58,24 @@ def _lookup(c: Column, table: dict[str, str]) -> Column:
     return out
 
 
+FLIGHT_RECORD = ("callsign", "departure_icao", "arrival_icao", "status", "delay_minutes", "source", "collected_at")
+
+
+def flight_records(bus: DataFrame) -> DataFrame:
+    """The latest record of each flight on the bus, its fields as text, and when it was published."""
+    records = bus.filter("topic = 'eu-flights'").withColumn("r", record_map(F.col("value"))).filter(F.col("r")["flight_id"] != "")
+    row = F.struct(*[F.col("r")[c].alias(c) for c in FLIGHT_RECORD], "published_at")
+    latest = F.max_by(row, F.struct("published_at", "message_id")).alias("row")
+    return records.groupBy(F.col("r")["flight_id"].alias("flight_id")).agg(latest).select("flight_id", "row.*")
+
+
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """``rows`` with the types of ``schema`` in the columns they share; text that does not convert becomes null."""
+    types = {f.name: f.dataType for f in schema}
+    shaped = lambda c: parse_time(c) if types[c] == TimestampType() else F.col(c).try_cast(types[c])
+    return rows.select(*[shaped(f.name).alias(f.name) if f.name in types and f.dataType != types[f.name] else F.col(f.name) for f in rows.schema])
+
+
 def route_messages(bus: DataFrame) -> DataFrame:
     """Usable records with their dataset: ``message_id, dataset, record, published_at, ingestion_date``."""
     rec = record_map(F.col("value"))

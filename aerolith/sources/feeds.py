@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolith.functions.columns import nan_to_null, parse_time, round_half_up
+from aerolith.functions.frames import first_per_key
 from aerolith.sources.bus import record_map
 
 
@@ -353,55 +354,27 @@ CUBE_SCHEMA = (
 def decode_passenger_cube(payloads: DataFrame) -> DataFrame:
     """JSON-stat cubes to monthly passengers per airport.
 
-    A flat value index is split into one position per dimension (the last
-    dimension varies fastest) with integer division by the stride of each
-    dimension; positions are mapped back to category codes with the cube's
-    own index maps. Cells are kept for unit PAS and a 4-character airport code.
+    A flat value index is split into a position on each dimension, the last one varying
+    fastest. The dimensions' index maps are unfolded once and joined with the cells on their
+    positions, so the work grows with the cells. Cells are kept for unit PAS and a
+    4-character airport code.
     """
-    cubes = _provider(payloads, "passenger_cube").select(
-        "payload_id", "collected_at", F.from_json("payload", CUBE_SCHEMA).alias("c")
-    ).filter(F.col("c").isNotNull())
-    c = F.col("c")
-    cells = cubes.select("payload_id", "collected_at", "c", F.explode(c["value"]).alias("_k", "_v"))
-    flat = F.col("_k").try_cast("bigint")
-    n = F.size(c["id"])
-    # stride of dimension i = product of the sizes after it
-    strides = F.transform(
-        F.sequence(F.lit(0), n - 1),
-        lambda i: F.aggregate(F.slice(c["size"], i + 2, n), F.lit(1).cast("bigint"), lambda acc, x: acc * x),
-    )
-    positions = F.transform(
-        F.sequence(F.lit(0), n - 1),
-        lambda i: (flat / F.get(strides, i)).cast("bigint") % F.get(c["size"], i),
-    )
-    codes = F.transform(
-        F.sequence(F.lit(0), n - 1),
-        lambda i: F.get(
-            F.map_keys(
-                F.map_filter(
-                    c["dimension"][F.get(c["id"], i)]["category"]["index"], lambda k, v: v == F.get(positions, i)
-                )
-            ),
-            0,
-        ),
-    )
-    by_dim = F.map_from_arrays(c["id"], codes)
-    decoded = cells.select("payload_id", "collected_at", by_dim.alias("_d"), F.col("_v"))
-    airport = F.upper(F.element_at(F.split(F.col("_d")["rep_airp"], "_"), -1))
-    rows = decoded.select(
-        "payload_id",
-        "collected_at",
-        F.col("_d")["time"].alias("period"),
-        airport.alias("airport_icao"),
-        F.col("_d")["unit"].alias("_unit"),
-        num(F.col("_v")).alias("_value"),
-    ).filter((F.col("_unit") == "PAS") & F.col("_value").isNotNull() & F.col("airport_icao").rlike("^[A-Z0-9]{4}$"))
-    from aerolith.functions.frames import first_per_key
-
-    best = first_per_key(
-        rows, ["period", "airport_icao"], [F.col("collected_at").desc_nulls_last(), F.col("payload_id").desc()]
-    )
-    return best.select("period", "airport_icao", F.round(F.col("_value"), 0).cast("bigint").alias("passengers"))
+    cubes = _provider(payloads, "passenger_cube").select("payload_id", "collected_at", F.from_json("payload", CUBE_SCHEMA).alias("c")).filter("c is not null")
+    place = lambda name: F.array_position("c.id", name).cast("int")
+    after = lambda name: F.aggregate(F.slice("c.size", place(name) + 1, F.size("c.size")), F.lit(1).cast("bigint"), lambda n, x: n * x)
+    sides = {name: (after(name), F.get("c.size", place(name) - 1)) for name in ("unit", "rep_airp", "time")}
+    whole = cubes.filter(" and ".join(f"array_contains(c.id, '{name}')" for name in sides))
+    cells = whole.select(
+        "payload_id", "collected_at", *[c.alias(f"{name}_{of}") for name, pair in sides.items() for of, c in zip(("step", "size"), pair)], F.explode("c.value").alias("at", "value")
+    ).withColumn("at", F.col("at").try_cast("bigint"))
+    for name in sides:
+        codes = whole.select("payload_id", F.explode(F.col("c.dimension")[name]["category"]["index"]).alias(f"{name}_code", "position"))
+        cells = cells.withColumn("position", F.expr(f"cast((at div {name}_step) % {name}_size as int)")).join(codes, ["payload_id", "position"]).drop("position")
+    airport = F.upper(F.element_at(F.split("rep_airp_code", "_"), -1))
+    rows = cells.filter("unit_code = 'PAS'").select("payload_id", "collected_at", F.col("time_code").alias("period"), airport.alias("airport_icao"), num(F.col("value")).alias("passengers"))
+    rows = rows.filter(F.col("passengers").isNotNull() & F.col("airport_icao").rlike("^[A-Z0-9]{4}$"))
+    best = first_per_key(rows, ["period", "airport_icao"], [F.col("collected_at").desc_nulls_last(), F.col("payload_id").desc()])
+    return best.select("period", "airport_icao", F.round("passengers", 0).cast("bigint").alias("passengers"))
 
 
 # ---------------------------------------------------------------- notices to airmen
