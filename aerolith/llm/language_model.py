@@ -175,9 +175,9 @@ def drawn_pieces(blocks: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                pieces, length = training_pieces(row)
-                h = tx.mix(np.arange(len(pieces), dtype=np.uint64) + tx.mix(np.array([row["block"]], np.int64).view(np.uint64)))
+            for k in range(batch.num_rows):
+                pieces, length = training_pieces(batch.slice(k, 1).to_pylist()[0])
+                h = tx.mix(np.arange(len(pieces), dtype=np.uint64) + tx.mix(batch.column("block").to_numpy()[k : k + 1].view(np.uint64)))
                 use = h / 2.0**64 < share
                 yield pa.RecordBatch.from_arrays([pa.array((h[use] >> np.uint64(1)).view(np.int64)), pa.array(list(pieces[use]), pa.list_(pa.int64())), pa.array(length[use])], ["h", "piece", "length"])
 
