@@ -883,27 +883,25 @@ def tag_reference_records(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def export_recent_positions(spark: SparkSession, root: str, now: str | None = None, hours: int = 6) -> DataFrame:
-    """Append positions landed in the last ``hours`` to a raw zone partitioned by landing day.
+def export_recent_positions(spark: SparkSession, root: str, now: str | None = None, hours: int = 6, folder: str | None = None) -> DataFrame:
+    """Add the positions landed in the last ``hours`` to the raw zone in ``folder``, kept by landing day.
 
-    The window is keyed by its end instant: a run whose window was already
-    exported writes nothing, so re-running with the same ``now`` adds no rows.
+    The zone's commits name the windows exported so far, so a window is exported once.
+    Without a folder the zone starts anew.
     """
-    from aerolith.sources.sinks import append_partitioned
+    from aerolith.sources.keyed import KeyedTable
     from aerolith.sources.work import fresh_dir
 
     pos = Lake(spark, root).raw("positions")
+    columns = ["icao24", "callsign", "latitude", "longitude", "altitude", "collected_at", "received_at"]
     end = F.lit(now).cast("timestamp") if now else pos.agg(F.max("received_at")).scalar()
-    rows = pos.filter(F.col("received_at").between(end - F.make_dt_interval(hours=F.lit(hours)), end)).select(
-        "icao24", "callsign", "latitude", "longitude", "altitude", "collected_at", "received_at",
-        F.date_format("received_at", "yyyy-MM-dd").alias("dt"),
-    )
-    zone = fresh_dir(spark, "raw-positions")
-    append_partitioned(rows, zone, ["dt"])
-    return spark.read.schema(
-        "icao24 string, callsign string, latitude double, longitude double, altitude double, collected_at string, "
-        "received_at timestamp, dt string"
-    ).parquet(zone)
+    rows = pos.filter(F.col("received_at").between(end - F.make_dt_interval(hours=F.lit(hours)), end)).select(*columns, F.date_format("received_at", "yyyy-MM-dd").alias("dt"))
+    window = spark.range(1).select(F.date_format(end, "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
+    zone = KeyedTable(spark, folder or fresh_dir(spark, "raw-positions"), [], part="dt")
+    if window is not None:
+        zone.merge(rows, f"{hours} hours to {window}")
+    exported = zone.read()
+    return rows if exported is None else exported.select(*columns, "dt")
 
 
 # ------------------------------------------------------------------ warehouse, cycle and workbench

@@ -50,10 +50,6 @@ def write_curated(df: DataFrame, path: str, partition_col: str = "date") -> None
     writer.partitionBy(partition_col).option("compression", "zstd").parquet(path)
 
 
-def append_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    df.write.mode("append").partitionBy(*partition_cols).option("compression", "zstd").parquet(path)
-
-
 # ---------------------------------------------------------------- versioned serving tables
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import defaultdict
 
 import pytest
@@ -136,3 +137,13 @@ def test_publishing_goes_on_where_it_stopped(spark, tmp_path):
     assert taken() == ["f4"]
     assert taken(schema_changed=True) == ["f0", "f1", "f2"] and taken() == []
     assert KeyedTable(spark, folder, ["flight_id"]).count() == 5
+
+
+def test_a_window_is_exported_once(spark, tmp_path):
+    root, folder = str(tmp_path / "landed"), str(tmp_path / "zone")
+    fix = lambda i, day, hour: {"icao24": i, "collected_at": "x", "source": "made-up", "received_at": dt.datetime(2026, 4, day, hour)}
+    land(spark, root, "positions", [fix("a", 1, 1), fix("b", 1, 20), fix("b", 1, 20), fix("c", 2, 1)])
+    export = lambda **x: sorted((r.icao24, r.dt) for r in jobs.export_recent_positions(spark, root, folder=folder, **x).collect())
+    first = [("b", "2026-04-01"), ("b", "2026-04-01"), ("c", "2026-04-02")]
+    assert export() == export() == export(now="2026-04-02 01:00:00") == first
+    assert export(now="2026-04-01 02:00:00") == [("a", "2026-04-01"), *first]
