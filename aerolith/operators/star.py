@@ -156,3 +156,29 @@ def stage_positions(fact: DataFrame) -> DataFrame:
         F.coalesce("co2_estimated", F.lit(True)).alias("co2_estimated"),
         "collected_at",
     )
+
+
+def stage_weather(silver: DataFrame) -> DataFrame:
+    """Observations with visibility in kilometres and the day they were collected."""
+    return silver.select(
+        "station_icao",
+        "timestamp",
+        "temperature_c",
+        "wind_speed_ms",
+        (F.col("visibility_m") / 1000.0).alias("visibility_km"),
+        "humidity_pct",
+        "pressure_hpa",
+        "condition",
+        F.to_date("collected_at").alias("ingestion_date"),
+    )
+
+
+def stage_passengers(official: DataFrame) -> DataFrame:
+    """Monthly passenger counts of known airports, dated by the first day of their month."""
+    month = F.try_to_date(F.concat("period", F.lit("-01")), "yyyy-MM-dd")
+    return official.filter(F.col("airport_icao").isNotNull() & month.isNotNull()).withColumn("month_start", month)
+
+
+def stage_keyed(table: DataFrame, *keys: str) -> DataFrame:
+    """The rows of a dimension or fact whose keys are all known."""
+    return table.dropna("any", subset=list(keys))

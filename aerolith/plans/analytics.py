@@ -108,14 +108,17 @@ def worst_airports(curated: DataFrame, min_flights: int = 20, k: int = 20) -> Da
 def departure_weather_impact(curated: DataFrame, weather: DataFrame) -> DataFrame:
     """Known delays by condition at the departure station on the flight's day.
 
-    A flight counts once per observation that day (an equi-join on station and day).
+    A flight counts once per observation that day. Both sides are added up per station and
+    day before they meet, so a busy station's flights are never paired with its observations.
     """
-    f = curated.filter(F.col("delay_minutes").isNotNull()).select("departure_icao", "date", "delay_minutes")
-    w = weather.select(F.col("station_icao").alias("departure_icao"), F.to_date("timestamp").alias("date"), "condition")
-    j = f.join(w, ["departure_icao", "date"])
-    return j.groupBy("condition").agg(
-        F.count(F.lit(1)).alias("flights"),
-        round_half_up(F.avg("delay_minutes"), 2).alias("avg_delay_minutes"),
+    day = ["departure_icao", "date"]
+    delay = F.col("delay_minutes").cast("double")
+    f = curated.filter(delay.isNotNull()).groupBy(*day).agg(F.count(F.lit(1)).alias("flights"), F.sum(delay).alias("minutes"))
+    w = weather.groupBy(F.col("station_icao").alias("departure_icao"), F.to_date("timestamp").alias("date"), "condition").agg(F.count(F.lit(1)).alias("seen"))
+    total = F.sum(F.col("flights") * F.col("seen"))
+    return f.join(w, day).groupBy("condition").agg(
+        total.alias("flights"),
+        round_half_up(F.sum(F.col("minutes") * F.col("seen")) / total, 2).alias("avg_delay_minutes"),
     )
 
 

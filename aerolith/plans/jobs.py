@@ -59,6 +59,11 @@ def fact_positions_recent(spark: SparkSession, root: str) -> DataFrame:
     return Lake(spark, root).fact_positions_recent.drop("is_cargo", "is_military")
 
 
+def stage_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Observations with visibility in kilometres and the day they were collected."""
+    return Lake(spark, root).stage_weather
+
+
 def stage_positions(spark: SparkSession, root: str) -> DataFrame:
     return star.stage_positions(Lake(spark, root).fact_positions_recent)
 
@@ -934,8 +939,25 @@ def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
     return wh.build_star_schema(Lake(spark, root), fresh_dir(spark, "warehouse"))
 
 
+def warehouse_marts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write every mart and staged table in full, register each as a view, and count the marts' rows.
+
+    ``folder`` keeps the tables; without one they go to a new one.
+    """
+    from aerolith.plans import warehouse as wh
+    from aerolith.sources.work import fresh_dir
+
+    views = wh.register_views(spark, wh.build_marts(Lake(spark, root), folder or fresh_dir(spark, "marts")))
+    unreported = ("gold_aircraft_class_mix", "gold_status_mix")
+    counts = wh.view_counts(spark, [v for v in views if v.startswith("gold_") and v not in unreported])
+    return counts.select(F.expr("substring(view_name, 6)").alias("mart"), "view_name", "row_count")
+
+
 def lake_cycle(spark: SparkSession, root: str) -> DataFrame:
-    """One scheduled cycle: drain the bus to Bronze, clean to silver, rebuild warehouse and marts, measure quality."""
+    """One scheduled cycle: drain the bus to Bronze, clean to silver, rebuild warehouse and marts, measure quality.
+
+    Flights, weather and the other shared layers are derived once and read back by all that follows.
+    """
     from aerolith.plans import warehouse as wh
     from aerolith.sources.sinks import replace_table
     from aerolith.sources.work import fresh_dir
@@ -944,12 +966,9 @@ def lake_cycle(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
     base = fresh_dir(spark, "lake-cycle")
     st.drain_bus_to_bronze(spark, root, f"{base}/bronze", f"{base}/checkpoints/drain")
-    for name, df in (("silver_flights", lake.silver_flights), ("silver_weather", lake.silver_weather),
-                     ("silver_positions", lake.silver_positions)):
-        replace_table(df, f"{base}/silver/{name}")
+    wh.build_marts(lake, f"{base}/gold")
+    replace_table(lake.silver_positions, f"{base}/silver/silver_positions")
     wh.build_star_schema(lake, f"{base}/warehouse")
-    for name, df in wh.mart_tables(lake).items():
-        replace_table(df, f"{base}/gold/{name}")
     return quality_report(spark, root)
 
 

@@ -17,6 +17,9 @@ from aerolith.operators import flights as fl
 from aerolith.operators import reference as ref
 from aerolith.operators import silver as sv
 from aerolith.operators import star
+from aerolith.sources import bus
+from aerolith.sources.feeds import classify_notams, latest_notams
+from aerolith.sources.sinks import replace_tables
 from aerolith.sources.tables import read_table, use_utc
 
 
@@ -31,13 +34,20 @@ class Lake:
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
+    def store(self, folder: str, *layers: str) -> None:
+        """Write layers to tables under ``folder``; what is built from them later reads the tables.
+
+        What was built from a layer before keeps its own plan, so store a layer before it is used.
+        """
+        self.__dict__.update(replace_tables({layer: getattr(self, layer) for layer in layers}, folder))
+
     # ------------------------------------------------------------ flights
 
     @cached_property
     def _flights_split(self) -> tuple[DataFrame, DataFrame]:
         return sv.clean_flights(self.raw("flight_reports"))
 
-    @property
+    @cached_property
     def silver_flights(self) -> DataFrame:
         return self._flights_split[0]
 
@@ -100,7 +110,7 @@ class Lake:
     def _weather_split(self) -> tuple[DataFrame, DataFrame]:
         return sv.clean_weather(self.raw("weather_reports"))
 
-    @property
+    @cached_property
     def silver_weather(self) -> DataFrame:
         return self._weather_split[0]
 
@@ -108,6 +118,10 @@ class Lake:
     def quarantined_weather(self) -> DataFrame:
         return self._weather_split[1]
 
+    @cached_property
+    def stage_weather(self) -> DataFrame:
+        return star.stage_weather(self.silver_weather)
+
     @cached_property
     def forecasts(self) -> DataFrame:
         return sv.clean_forecasts(self.raw("weather_reports"))[0]
@@ -142,6 +156,15 @@ class Lake:
     def emission_factors(self) -> DataFrame:
         return ref.emission_factors(self.raw("fuel_burn"))
 
+    @cached_property
+    def fuel_prices(self) -> DataFrame:
+        return bus.normalise_fuel(self.raw("bus_messages"))
+
+    @cached_property
+    def notices(self) -> DataFrame:
+        """One row per notice to airmen, classified."""
+        return latest_notams(classify_notams(self.raw("notams")))
+
     # ------------------------------------------------------------ positions
 
     @cached_property

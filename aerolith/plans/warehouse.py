@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolith.functions.frames import first_per_key
-from aerolith.operators.flights import join_weather_asof
+from aerolith.operators import star
+from aerolith.operators.flights import join_weather_asof, join_weather_hour
 from aerolith.plans import marts
 from aerolith.plans.lake import Lake
+from aerolith.sources.sinks import replace_tables
 
 # ---------------------------------------------------------------- station weather
 
@@ -141,10 +145,6 @@ def insights(lake: Lake) -> DataFrame:
 
 def star_tables(lake: Lake) -> dict[str, DataFrame]:
     """The warehouse tables built from one lake."""
-    from aerolith.operators.star import dim_date
-    from aerolith.sources import bus
-    from aerolith.sources.feeds import classify_notams, latest_notams
-
     span = lake.fact_flights.agg(
         F.min(F.to_date("scheduled_departure")).alias("lo"), F.max(F.to_date("scheduled_departure")).alias("hi")
     ).collect()[0]
@@ -153,40 +153,83 @@ def star_tables(lake: Lake) -> dict[str, DataFrame]:
         "dim_airline": lake.dim_airline,
         "dim_aircraft": lake.fleet,
         "dim_route": lake.unique_routes,
-        "dim_fuel": marts.fuel_price_series(bus.normalise_fuel(lake.raw("bus_messages"))),
+        "dim_fuel": marts.fuel_price_series(lake.fuel_prices),
         "fact_flights": lake.fact_flights,
         "fact_positions": lake.fact_positions_recent,
         "fact_weather": lake.silver_weather,
         "fact_emissions": lake.emission_factors,
-        "fact_notams": latest_notams(classify_notams(lake.raw("notams"))),
+        "fact_notams": lake.notices,
         "fact_passengers": marts.official_rows(lake.raw("passenger_counts")),
     }
     if span["lo"] is not None:
-        tables["dim_date"] = dim_date(str(span["lo"]), str(span["hi"]), lake.spark)
+        tables["dim_date"] = star.dim_date(str(span["lo"]), str(span["hi"]), lake.spark)
     return tables
 
 
+def staged_tables(lake: Lake) -> dict[str, DataFrame]:
+    """Facts and dimensions in the form that reports join: known keys, filled days, common units."""
+    return {
+        "stage_flights": lake.stage_flights,
+        "stage_positions": star.stage_positions(lake.fact_positions_recent),
+        "stage_weather": lake.stage_weather,
+        "stage_passengers": star.stage_passengers(marts.official_rows(lake.raw("passenger_counts"))),
+        "stage_airports": star.stage_keyed(lake.dim_airport, "airport_icao"),
+        "stage_airlines": star.stage_keyed(lake.dim_airline, "airline_icao"),
+        "stage_aircraft": star.stage_keyed(lake.fleet, "type_icao"),
+        "stage_routes": star.stage_keyed(lake.unique_routes, "origin", "destination"),
+        "stage_emissions": star.stage_keyed(lake.emission_factors, "aircraft_type"),
+        "stage_notams": star.stage_keyed(lake.notices, "notam_id", "icao_location"),
+    }
+
+
 def mart_tables(lake: Lake) -> dict[str, DataFrame]:
+    """Every mart under its warehouse name."""
     return {
         "gold_airport_metrics": marts.airport_metrics(lake.reconciled),
         "gold_airline_rankings": marts.airline_rankings(lake.reconciled),
+        "gold_airport_official_traffic": marts.airport_official_traffic(lake.raw("passenger_counts"), lake.dim_airport),
+        "gold_aircraft_class_mix": marts.aircraft_class_mix(lake.fact_positions_recent),
+        "gold_aircraft_utilization": marts.aircraft_utilization(lake.fleet, lake.unique_routes, lake.emission_factors),
+        "gold_delay_analysis": marts.delay_analysis(lake.flight_delays),
+        "gold_emissions_analysis": marts.emissions_analysis(lake.emission_factors),
+        "gold_fuel_price_series": marts.fuel_price_series(lake.fuel_prices),
+        "gold_notam_summary": marts.notam_summary(lake.notices),
+        "gold_route_performance": marts.route_performance(lake.unique_routes, lake.stage_flights),
         "gold_seasonal_trends": marts.seasonal_trends(lake.reconciled),
         "gold_sector_analysis": marts.sector_analysis(lake.stage_flights),
         "gold_status_mix": marts.status_mix(lake.silver_flights),
+        "gold_weather_impact": marts.weather_impact(join_weather_hour(lake.stage_flights, lake.silver_weather)),
     }
 
 
+# Layers that several marts read; each group is built from the ones before.
+SHARED_LAYERS = (
+    ("silver_flights", "silver_weather", "dim_airport", "fleet", "unique_routes", "emission_factors", "fuel_prices", "notices", "fact_positions_recent"),
+    ("dim_airline", "stage_flights"),
+    ("reconciled",),
+)
+
+
+def build_marts(lake: Lake, folder: str) -> dict[str, DataFrame]:
+    """Write the shared layers once, then the staged tables and every mart from them; the written tables by name.
+
+    Each table is replaced in full, so a later run over the same folder leaves no older rows.
+    """
+    for layers in SHARED_LAYERS:
+        lake.store(f"{folder}/layers", *layers)
+    return replace_tables(staged_tables(lake) | mart_tables(lake), folder)
+
+
+def view_counts(spark: SparkSession, views: list[str]) -> DataFrame:
+    """The rows of each view: ``view_name, row_count``."""
+    return reduce(DataFrame.unionByName, [spark.table(v).agg(F.lit(v).alias("view_name"), F.count(F.lit(1)).alias("row_count")) for v in views])
+
+
 def build_star_schema(lake: Lake, warehouse_dir: str) -> DataFrame:
     """Write every star table as a new committed version and list them with counts and layers."""
     from aerolith.plans.quality import table_inventory
-    from aerolith.sources.sinks import read_current, replace_table
-
-    spark = lake.spark
-    written = {}
-    for name, df in star_tables(lake).items():
-        replace_table(df, f"{warehouse_dir}/{name}")
-        written[name] = read_current(spark, f"{warehouse_dir}/{name}")
-    return table_inventory(written)
+
+    return table_inventory(replace_tables(star_tables(lake), warehouse_dir))
 
 
 def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> list[str]:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,6 +62,13 @@ def replace_table(df: DataFrame, table_dir: str) -> str:
     return version
 
 
+def replace_tables(tables: dict[str, DataFrame], folder: str, at_once: int = 8) -> dict[str, DataFrame]:
+    """Replace independent tables under ``folder``, several at a time so that small ones fill the cluster; the new tables by name."""
+    with ThreadPoolExecutor(at_once) as pool:
+        versions = list(pool.map(lambda name: replace_table(tables[name], f"{folder}/{name}"), tables))
+    return {name: tables[name].sparkSession.read.parquet(version) for name, version in zip(tables, versions)}
+
+
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
     return latest_committed(spark, table_dir)
 
