@@ -712,19 +712,18 @@ def sample_positions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def track_routes(spark: SparkSession, root: str) -> DataFrame:
-    """Final pair counts of the online route tracker."""
-    from aerolith.sources.sinks import read_current
+def track_routes(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """How often each callsign flew each airport pair, learned online while every position gets a route.
+
+    ``folder`` keeps what was learned and the labels between runs; without one they start anew.
+    """
     from aerolith.sources.work import fresh_dir
-    from aerolith.streaming import jobs as st
+    from aerolith.streaming import tracking
 
     Lake(spark, root)
-    pairs, labels, ckpt = fresh_dir(spark, "route-pairs"), fresh_dir(spark, "route-labels"), fresh_dir(spark, "ckpt-routes")
-    st.track_routes_stream(spark, root, pairs, labels, ckpt)
-    learned = read_current(spark, pairs)
-    if learned is None:  # nothing has landed yet
-        return spark.createDataFrame([], "callsign string, origin string, destination string, count bigint")
-    return learned.select("callsign", "origin", "destination", "count")
+    folder = folder or fresh_dir(spark, "routes")
+    tracking.track_routes(spark, root, folder)
+    return tracking.learned_pairs(spark, folder)
 
 
 def stream_health(spark: SparkSession, root: str) -> DataFrame:
