@@ -407,12 +407,11 @@ def _field(c: str) -> Column:
     return F.get_json_object(F.col("record"), f"$.{c}")
 
 
-def clean_reference(routed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Validate routed reference records and keep the latest per dataset and natural key.
+def check_reference(routed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Validate routed reference records, adding their ``natural_key``; repeats are kept.
 
     ``routed`` holds ``message_id, dataset, record, published_at``. Records of
-    datasets without a rule are ignored. Per dataset and key the record with the
-    greatest ``published_at`` wins, then the greatest ``message_id``.
+    datasets without a rule are ignored.
     """
     parts = []
     for dataset, rule in REFERENCE_RULES.items():
@@ -446,8 +445,15 @@ def clean_reference(routed: DataFrame) -> tuple[DataFrame, DataFrame]:
         v, r = split_quarantine(rows, ok, reason)
         valid_parts.append(v)
         rejected_parts.append(r)
-    valid = _union_all(valid_parts)
-    rejected = _union_all(rejected_parts)
+    return _union_all(valid_parts), _union_all(rejected_parts)
+
+
+def clean_reference(routed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The latest valid record per dataset and natural key, and the rejects.
+
+    The record with the greatest ``published_at`` wins, then the greatest ``message_id``.
+    """
+    valid, rejected = check_reference(routed)
     kept = first_per_key(
         valid,
         ["dataset", "natural_key"],

@@ -523,6 +523,17 @@ def resolve_routes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def reconstruct_flights(spark: SparkSession, root: str, gap_minutes: float = 60.0) -> DataFrame:
+    """Flights flown, rebuilt from all positions: times, airports, distance and carbon dioxide."""
+    from aerolith.operators.emissions import position_emissions
+    from aerolith.operators.geo import estimate_legs
+    from aerolith.operators.history import reconstruct_flights as rebuild
+
+    lake = Lake(spark, root)
+    fixes = position_emissions(lake.valid_positions, lake.raw("fuel_burn"))
+    return rebuild(estimate_legs(fixes, lake.european_airports), gap_minutes)
+
+
 def route_segments(spark: SparkSession, root: str) -> DataFrame:
     from aerolith.operators.routes import learn_routes as learn
     from aerolith.operators.routes import resolve_routes as resolve
@@ -690,6 +701,21 @@ def live_flights_section(spark: SparkSession, root: str, folder: str | None = No
     return spark.createDataFrame([], LIVE_FLIGHT_SCHEMA) if state is None else state.select(*[c.split()[0] for c in LIVE_FLIGHT_SCHEMA.split(", ")])
 
 
+def live_sections_health(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Bring the live sections up to date and report what their streams counted: keys, batches, rows, newest time and age.
+
+    ``folder`` holds the live picture between runs; without one it starts anew.
+    """
+    from aerolith.sources.work import fresh_dir
+    from aerolith.streaming import jobs as st
+
+    Lake(spark, root)
+    folder = folder or fresh_dir(spark, "live")
+    for name in st.SECTIONS:
+        st.update_live(spark, root, folder, name)
+    return st.section_health(spark, folder)
+
+
 SAMPLE_SCHEMA = (
     "window_start timestamp, icao24 string, callsign string, latitude double, longitude double, altitude double, velocity double, collected_at timestamp"
 )
@@ -861,6 +887,31 @@ def silver_reference(spark: SparkSession, root: str) -> DataFrame:
     return clean_reference(bus.route_messages(Lake(spark, root).raw("bus_messages")))[0]
 
 
+def reference_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each valid reference record, with the time it was valid."""
+    from aerolith.operators.history import record_versions
+    from aerolith.operators.silver import check_reference
+    from aerolith.sources import bus
+
+    lake = Lake(spark, root)
+    sent = lake.raw("bus_messages").unionByName(lake.raw("reference_messages"))
+    return record_versions(check_reference(bus.route_messages(sent))[0])
+
+
+def audit_bus(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Lost offsets, producer retries and unusable messages per topic and partition.
+
+    The unusable messages themselves replace the dead-letter table in ``folder``.
+    """
+    from aerolith.sources import bus
+    from aerolith.sources.sinks import replace_table
+    from aerolith.sources.work import fresh_dir
+
+    messages = Lake(spark, root).raw("bus_messages")
+    replace_table(bus.unusable_messages(messages), folder or fresh_dir(spark, "dead-letters"))
+    return bus.audit_bus(messages)
+
+
 def encode_events(spark: SparkSession, root: str) -> DataFrame:
     from aerolith.sources import bus
 

@@ -89,6 +89,44 @@ def route_messages(bus: DataFrame) -> DataFrame:
     return routed.filter(F.col("dataset").isNotNull())
 
 
+def unusable_messages(bus: DataFrame) -> DataFrame:
+    """The messages whose value is not a JSON object, with the reason."""
+    value = F.try_parse_json("value")
+    reason = (
+        F.when(F.trim(F.coalesce("value", F.lit(""))) == "", "empty")
+        .when(value.isNull(), "broken JSON")
+        .when(F.schema_of_variant(value).startswith("ARRAY"), "an array")
+        .otherwise("a single value")
+    )
+    return bus.filter(record_map(F.col("value")).isNull()).withColumn("reason", reason)
+
+
+def audit_bus(bus: DataFrame) -> DataFrame:
+    """Per topic and partition: messages, offsets that are missing, retries of producers and unusable messages.
+
+    A retry has the key and value of a message at a smaller offset. Values are compared by
+    their SHA-256, so that long ones are not shuffled.
+    """
+    place = ("topic", "partition")
+    offset = F.col("offset")
+    unusable = F.count_if(record_map(F.col("value")).isNull())
+    sums = bus.groupBy(*place).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.min(offset).alias("first_offset"),
+        F.max(offset).alias("last_offset"),
+        (F.max(offset) - F.min(offset) + 1 - F.count_distinct(offset)).alias("missing_offsets"),
+        unusable.alias("unusable"),
+        F.max("published_at").alias("newest_published_at"),
+    )
+    same = bus.groupBy(*place, "key", F.sha2("value", 256).alias("digest"), "offset").agg(F.count(F.lit(1)).alias("n"))
+    same = same.groupBy(*place, "key", "digest").agg((F.sum("n") - F.min_by("n", "offset")).alias("retries"))
+    retries = same.groupBy(*place).agg(F.sum("retries").alias("retries"))
+    matched = sums["topic"].eqNullSafe(retries["topic"]) & sums["partition"].eqNullSafe(retries["partition"])
+    return sums.join(retries, matched).select(
+        sums["topic"], sums["partition"], "messages", "first_offset", "last_offset", "missing_offsets", "retries", "unusable", "newest_published_at"
+    )
+
+
 def normalise_fuel(bus: DataFrame) -> DataFrame:
     """Fuel price records: price from two aliases, region EU and currency EUR by default."""
     rec = record_map(F.col("value"))

@@ -61,6 +61,7 @@ RAW_SCHEMAS: dict[str, str] = {
         "message_id bigint, topic string, partition int, offset bigint, key string, value string, published_at timestamp"
     ),
 }
+RAW_SCHEMAS["reference_messages"] = RAW_SCHEMAS["bus_messages"]
 
 TABLE_NAMES = tuple(RAW_SCHEMAS)
 
