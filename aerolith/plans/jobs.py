@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from aerolith.operators import flights as fl
 from aerolith.operators import reference as ref
 from aerolith.operators import star
-from aerolith.plans import marts
+from aerolith.plans import disruptions, marts
 from aerolith.plans.lake import Lake
 
 # ------------------------------------------------------------------ silver and star schema
@@ -608,6 +608,56 @@ def daily_airframes_approx(spark: SparkSession, root: str) -> DataFrame:
     return live.daily_airframes_approx(Lake(spark, root).valid_positions)
 
 
+# ------------------------------------------------------------------ disruptions
+
+
+def delay_propagation(spark: SparkSession, root: str) -> DataFrame:
+    """Whether late mornings carry over to the afternoon, per airline."""
+    return disruptions.delay_propagation(Lake(spark, root).reconciled)
+
+
+def airline_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """How many hours airlines take to run on time again."""
+    return disruptions.airline_recovery(Lake(spark, root).reconciled)
+
+
+def missed_connections(spark: SparkSession, root: str) -> DataFrame:
+    """Connections offered and missed per airport."""
+    return disruptions.missed_connections(Lake(spark, root).stage_flights)
+
+
+def notam_delay_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Delays by the types of notices in force at the departure airport."""
+    lake = Lake(spark, root)
+    return disruptions.notam_delay_impact(lake.stage_flights, lake.notices)
+
+
+def _reference_bus(lake: Lake) -> DataFrame:
+    return lake.raw("bus_messages").unionByName(lake.raw("reference_messages"))
+
+
+def holidays_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Calendars of public holidays from the reference records on the bus."""
+    return disruptions.holidays_by_country(_reference_bus(Lake(spark, root)))
+
+
+def holiday_traffic_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Departures and delays on public holidays against other days."""
+    lake = Lake(spark, root)
+    return disruptions.holiday_traffic_impact(lake.reconciled, _reference_bus(lake))
+
+
+def aircraft_rotations(spark: SparkSession, root: str) -> DataFrame:
+    """Each scheduled flight's airframe and how late that came in."""
+    lake = Lake(spark, root)
+    return disruptions.aircraft_rotations(lake.stage_flights, lake.valid_positions)
+
+
+def delay_risk(spark: SparkSession, root: str, split: str = "2026-04-24") -> DataFrame:
+    """Probability of a late departure for flights from ``split`` on."""
+    return disruptions.delay_risk(Lake(spark, root).reconciled, split)
+
+
 # ------------------------------------------------------------------ streams
 
 
@@ -894,8 +944,7 @@ def reference_history(spark: SparkSession, root: str) -> DataFrame:
     from aerolith.sources import bus
 
     lake = Lake(spark, root)
-    sent = lake.raw("bus_messages").unionByName(lake.raw("reference_messages"))
-    return record_versions(check_reference(bus.route_messages(sent))[0])
+    return record_versions(check_reference(bus.route_messages(_reference_bus(lake)))[0])
 
 
 def audit_bus(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
