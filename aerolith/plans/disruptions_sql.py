@@ -84,6 +84,28 @@ SELECT country, is_holiday, count(DISTINCT flight_date) AS days, count(*) AS fli
   avg(delay_minutes) AS avg_delay_minutes, avg(CASE WHEN delay_minutes <= 15 THEN 1.0 WHEN delay_minutes > 15 THEN 0.0 END) AS on_time_rate
 FROM f GROUP BY country, is_holiday"""
 
+DELAY_CAUSES_SQL = f"""WITH {RECONCILED_CTE.strip()},
+w AS (
+  SELECT station_icao, {_ts("observed_at")} AS seen_at, condition, wind_speed_ms,
+    CASE WHEN regexp_full_match(visibility_m, '[0-9]+([.][0-9]+)?') THEN CAST(visibility_m AS DOUBLE) END AS metres
+  FROM weather_reports WHERE (kind IS NULL OR lower(trim(kind)) IN ('', 'metar')) AND temperature_c BETWEEN -80 AND 60
+  QUALIFY row_number() OVER (PARTITION BY station_icao, {_ts("observed_at")} ORDER BY {_ts("collected_at")} DESC NULLS LAST, temperature_c DESC) = 1
+),
+nearest AS (
+  SELECT flight_key, coalesce(metres < 3000, false) OR coalesce(wind_speed_ms * 3.6 > 50, false) OR coalesce(condition IN ('Thunderstorm', 'Snow', 'Fog', 'Blizzard'), false) AS adverse
+  FROM reconciled JOIN (SELECT flight_id, scheduled_departure FROM stage_flights) USING (flight_id)
+    JOIN w ON station_icao = departure_icao AND seen_at BETWEEN scheduled_departure - INTERVAL 1 HOUR AND scheduled_departure + INTERVAL 1 HOUR
+  QUALIFY row_number() OVER (PARTITION BY flight_key ORDER BY abs(epoch_us(seen_at) - epoch_us(scheduled_departure)), seen_at) = 1
+),
+causes AS (
+  SELECT airline_icao, delay_minutes, CASE WHEN status = 'cancelled' THEN 'cancelled' WHEN delay_minutes IS NULL THEN 'unknown'
+    WHEN delay_minutes <= 0 THEN 'on_time' WHEN adverse THEN 'weather' WHEN delay_minutes > 30 THEN 'carrier' ELSE 'operational' END AS cause
+  FROM reconciled LEFT JOIN nearest USING (flight_key)
+)
+SELECT airline_icao, cause, count(*) AS flights, avg(delay_minutes) AS avg_delay_minutes, sum(delay_minutes) / 60 AS total_delay_hours,
+  count(*) / sum(count(*)) OVER (PARTITION BY airline_icao) AS share
+FROM causes GROUP BY airline_icao, cause"""
+
 AIRCRAFT_ROTATIONS_SQL = f"""WITH {STAGE_FLIGHTS_CTE.strip()},
 f AS (
   SELECT flight_id, upper(callsign_clean) AS callsign, delay_minutes, coalesce(actual_departure, scheduled_departure) AS departure, coalesce(actual_arrival, scheduled_arrival) AS arrival

@@ -653,6 +653,29 @@ def aircraft_rotations(spark: SparkSession, root: str) -> DataFrame:
     return disruptions.aircraft_rotations(lake.stage_flights, lake.valid_positions)
 
 
+def delay_causes(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Delays per airline and cause; the delayed flights with their causes replace the table in ``folder``."""
+    from aerolith.sources.sinks import replace_table
+    from aerolith.sources.work import fresh_dir
+
+    lake = Lake(spark, root)
+    causes = disruptions.flight_causes(lake.reconciled, lake.stage_weather)
+    replace_table(causes.filter("delay_minutes > 0").select("flight_key", "cause", "delay_minutes"), folder or fresh_dir(spark, "fact-delays"))
+    return disruptions.delay_causes(causes)
+
+
+def airport_briefing(spark: SparkSession, root: str, now: str | None = None) -> DataFrame:
+    """Weather, forecast and notices in force per airport, by default at the newest weather report."""
+    from aerolith.functions.columns import parse_time
+    from aerolith.operators.silver import check_weather, taf_rows
+    from aerolith.plans import live
+
+    lake = Lake(spark, root)
+    reports = lake.raw("weather_reports")
+    at = F.lit(now).cast("timestamp") if now else reports.agg(F.max(parse_time("collected_at"))).scalar()
+    return live.airport_briefing(lake.dim_airport, check_weather(reports)[0], taf_rows(reports), lake.notices, at)
+
+
 def delay_risk(spark: SparkSession, root: str, split: str = "2026-04-24") -> DataFrame:
     """Probability of a late departure for flights from ``split`` on."""
     return disruptions.delay_risk(Lake(spark, root).reconciled, split)

@@ -424,7 +424,7 @@ def classify_notams(notams: DataFrame) -> DataFrame:
 
 
 def latest_notams(classified: DataFrame) -> DataFrame:
-    """One row per notice id (latest fetch, ties to the greatest message), times parsed."""
+    """One row per notice id (latest fetch, ties to the greatest message, place and validity), times parsed."""
     from aerolith.functions.frames import first_per_key
 
     rows = classified.filter((F.col("notam_id") != "") & (F.coalesce(F.col("icao_location"), F.lit("")) != "")).select(
@@ -436,4 +436,5 @@ def latest_notams(classified: DataFrame) -> DataFrame:
         parse_time("valid_to").alias("valid_to"),
         parse_time("collected_at").alias("collected_at"),
     )
-    return first_per_key(rows, ["notam_id"], [F.col("collected_at").desc_nulls_last(), F.col("message").desc_nulls_last()])
+    order = ("collected_at", "message", "icao_location", "valid_from", "valid_to")
+    return first_per_key(rows, ["notam_id"], [F.desc_nulls_last(c) for c in order])

@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from aerolith.plans import disruptions, jobs
+from aerolith.plans import disruptions, jobs, live
 from aerolith.plans import disruptions_sql as q
 from tests.fixtures import assert_same_rows
 
@@ -19,6 +19,7 @@ CASES = [
     ("notam_delay_impact", q.NOTAM_DELAY_IMPACT_SQL),
     ("holiday_traffic_impact", q.HOLIDAY_TRAFFIC_IMPACT_SQL),
     ("aircraft_rotations", q.AIRCRAFT_ROTATIONS_SQL),
+    ("delay_causes", q.DELAY_CAUSES_SQL),
     ("audit_bus", q.AUDIT_BUS_SQL),
 ]
 
@@ -60,3 +61,17 @@ def test_holidays_keep_the_name_sent_last(spark):
     (row,) = disruptions.holidays_by_country(bus).collect()
     assert (row.country, row.year, row.holidays) == ("X", 2026, 2)
     assert [tuple(h) for h in row.calendar] == [(dt.date(2026, 1, 6), "Kings"), (dt.date(2026, 5, 1), "New")]
+
+
+def test_the_briefing_takes_what_holds_now(spark):
+    now, hour = dt.datetime(2026, 4, 1, 12), dt.timedelta(hours=1)
+    airports = spark.createDataFrame([("QAAA", "A"), ("QBBB", "B"), ("QCCC", "C")], "airport_icao string, name string")
+    weather = [("QAAA", now - hour, now, 4.0, "Rain"), ("QAAA", now - hour, now + hour, 3.0, "Fog"), ("QAAA", now + hour, now + hour, 2.0, "Snow"), ("QCCC", now + hour, now, 1.0, "Snow")]
+    observations = spark.createDataFrame(weather, "station_icao string, timestamp timestamp, collected_at timestamp, temperature_c double, condition string")
+    observations = observations.withColumn("flight_category", F.lit("VFR")).withColumn("wind_speed_ms", F.lit(None).cast("double"))
+    tafs = spark.createDataFrame([("QAAA", now, now, ""), ("QAAA", now - hour, now, "TAF QAAA"), ("QCCC", now + hour, now, "TAF QCCC")], "station_icao string, issue_time timestamp, collected_at timestamp, raw_taf string")
+    valid = [("2", "QBBB", now, now), ("1", "QBBB", now - hour, None), ("3", "QBBB", None, None), ("4", "QCCC", now - hour, now - hour), ("5", "QCCC", now + hour, None)]
+    notices = spark.createDataFrame([(i, at, "other", "text", since, until) for i, at, since, until in valid], "notam_id string, icao_location string, notam_type string, message string, valid_from timestamp, valid_to timestamp")
+    a, b = sorted(live.airport_briefing(airports, observations, tafs, notices, F.lit(now)).collect())
+    assert tuple(a) == ("QAAA", "A", now - hour, "Fog", "VFR", 3.0, None, now - hour, "TAF QAAA", [])
+    assert (b.airport_icao, b.observed_at, b.taf, [n.notam_id for n in b.notices]) == ("QBBB", None, None, ["1", "2"])
