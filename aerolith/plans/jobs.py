@@ -676,6 +676,12 @@ def airport_briefing(spark: SparkSession, root: str, now: str | None = None) ->
     return live.airport_briefing(lake.dim_airport, check_weather(reports)[0], taf_rows(reports), lake.notices, at)
 
 
+def arrival_times(spark: SparkSession, root: str, split: str = "2026-04-24") -> DataFrame:
+    """Expected landing times of flights from ``split`` on, told at each of their fixes."""
+    lake = Lake(spark, root)
+    return disruptions.arrival_times(disruptions.fixes_in_flight(lake.stage_flights, lake.valid_positions, lake.dim_airport), split)
+
+
 def delay_risk(spark: SparkSession, root: str, split: str = "2026-04-24") -> DataFrame:
     """Probability of a late departure for flights from ``split`` on."""
     return disruptions.delay_risk(Lake(spark, root).reconciled, split)

@@ -75,3 +75,27 @@ def test_the_briefing_takes_what_holds_now(spark):
     a, b = sorted(live.airport_briefing(airports, observations, tafs, notices, F.lit(now)).collect())
     assert tuple(a) == ("QAAA", "A", now - hour, "Fog", "VFR", 3.0, None, now - hour, "TAF QAAA", [])
     assert (b.airport_icao, b.observed_at, b.taf, [n.notam_id for n in b.notices]) == ("QBBB", None, None, ["1", "2"])
+
+
+def test_arrival_times_follow_flights_that_left_late(spark):
+    """Made-up flights along the equator that keep their scheduled duration."""
+    draw, minute = random.Random(4), dt.timedelta(minutes=1)
+    flights, fixes = [], []
+    for n in range(60):
+        leaves = dt.datetime(2026, 4, 20, 22) + n * 180 * minute
+        late = draw.choice([0, 10, 50]) * minute
+        flights.append((f"f{n}", f"QX{n}", "QAAA", "QBBB" if n % 9 else "none", leaves, leaves + 120 * minute, leaves + 120 * minute + late))
+        for flown in range(5, 120, 20):
+            fixes += [("A1", f"qx{n} ", 0.0, 10.0 * flown / 120, None, leaves + late + flown * minute, leaves)] * 2
+    staged = spark.createDataFrame(flights, "flight_id string, callsign_clean string, departure_icao string, arrival_icao string, scheduled_departure timestamp, scheduled_arrival timestamp, actual_arrival timestamp")
+    positions = spark.createDataFrame(fixes, "icao24 string, callsign string, latitude double, longitude double, on_ground boolean, collected_at timestamp, received_at timestamp")
+    airports = spark.createDataFrame([("QAAA", 0.0, 0.0), ("QBBB", 0.0, 10.0)], "airport_icao string, latitude_deg double, longitude_deg double")
+    told = disruptions.arrival_times(disruptions.fixes_in_flight(staged, positions, airports), "2026-04-24").collect()
+    arrived = {f[0]: f[6] for f in flights}
+    assert len(told) == len({(r.flight_id, r.fix_time) for r in told}) > 100
+    assert all(r.expected_arrival >= r.fix_time for r in told)
+    error = sum(abs(r.expected_arrival - arrived[r.flight_id]).total_seconds() for r in told)
+    plain = sum(abs(r.scheduled_arrival - arrived[r.flight_id]).total_seconds() for r in told)
+    assert error < 0.3 * plain
+    unseen = staged.filter("scheduled_departure >= '2026-04-24'")
+    assert all(r.expected_arrival == r.scheduled_arrival for r in disruptions.arrival_times(disruptions.fixes_in_flight(unseen, positions, airports), "2026-04-24").collect())
